@@ -57,6 +57,7 @@ def running_aggregate(
     time_col: str = "kafka_ts",
     grain_seconds: int = 1,
     buckets_per_group: int = 3600,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in arrival order.
 
@@ -64,11 +65,15 @@ def running_aggregate(
     ``sum``, ``max`` or ``min``. With ``inclusive`` the row itself counts,
     otherwise only strictly earlier rows do (NULL when there are none).
     ``time_col`` must be a timestamp that never decreases along
-    ``order_cols``; it only routes rows to buckets. NULL keys form a group.
+    ``order_cols``; it only routes rows to buckets. A different integer
+    ``bucket`` expression may be given instead, as long as it never decreases
+    along ``order_cols`` within a key. NULL keys form a group.
     """
     keys = list(keys)
     grain_us = int(grain_seconds * 1_000_000)
-    rows = df.withColumn(_BUCKET, F.expr(f"unix_micros(`{time_col}`) div {grain_us}"))
+    if bucket is None:
+        bucket = F.expr(f"unix_micros(`{time_col}`) div {grain_us}")
+    rows = df.withColumn(_BUCKET, bucket)
     part = keys + [_BUCKET]
 
     # (2) running value within the (key, bucket) group
