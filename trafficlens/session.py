@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp rendering,
 # adaptive execution for runtime re-planning (coalescing, skew splits,
@@ -59,3 +59,14 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job``, unique to that run."""
     return job_folder(spark, job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches read the stored rows instead of recomputing the lineage, and a
+    lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
