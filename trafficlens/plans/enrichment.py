@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.ip import ipv4_to_long, register_parse_ip
 from trafficlens.functions.tags import explode_tags
+from trafficlens.operators.async_lookup import resolve_keys
 from trafficlens.operators.broadcast import broadcast_if_small
 from trafficlens.sources.tables import read_table
 
@@ -126,6 +127,22 @@ def reverse_geocode_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_geocode(events, answers)
 
 
+def geocode_async(events: DataFrame, resolver_factory, *, max_in_flight: int = 10,
+                  timeout_s: float = 1.0) -> DataFrame:
+    """As ``with_geocode``, but asking the geocoding service itself: one call per
+    distinct usable coordinate, at most ``max_in_flight`` calls outstanding per
+    task, ``timeout_s`` per call (a timeout counts as no answer)."""
+    usable = (F.col("longitude").isNotNull() & (F.col("longitude") != "")
+              & F.col("latitude").isNotNull() & (F.col("latitude") != ""))
+    coords = events.where(usable).select("longitude", "latitude").distinct()
+    answered = resolve_keys(coords, ["longitude", "latitude"], resolver_factory,
+                            max_in_flight=max_in_flight, timeout_s=timeout_s)
+    province, city, district = parse_geocode(F.col("response"))
+    answers = answered.select("longitude", "latitude", province.alias("geo_province"),
+                              city.alias("geo_city"), district.alias("geo_district"))
+    return with_geocode(events, answers)
+
+
 # --- IP regions and tags -----------------------------------------------------
 
 def ip_location_function(spark: SparkSession, data_dir: str,
