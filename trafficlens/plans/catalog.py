@@ -20,8 +20,12 @@ def register_tables(spark: SparkSession, data_dir: str, db: str,
     """Register each ``<data_dir>/<name>.parquet`` as external table ``db.name``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     for name in tables or INPUT_TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` USING parquet "
-                  f"LOCATION '{data_dir.rstrip('/')}/{name}.parquet'")
+        location = f"{data_dir.rstrip('/')}/{name}.parquet"
+        if spark.catalog.tableExists(f"`{db}`.`{name}`"):
+            spark.sql(f"ALTER TABLE `{db}`.`{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(f"`{db}`.`{name}`")
+        else:
+            spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{location}'")
 
 
 def data_dictionary(spark: SparkSession, db: str) -> DataFrame:
