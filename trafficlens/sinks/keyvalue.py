@@ -37,7 +37,7 @@ def _for_each_batch(df: DataFrame, client_factory: ClientFactory, batch_size: in
 
 def hash_state(df: DataFrame, order: Column | None = None) -> DataFrame:
     """Final hash contents of ``(hash_key, field, value)`` writes: last write wins."""
-    return latest_per_key(df.select("hash_key", "field", "value"), ["hash_key", "field"], order)
+    return latest_per_key(df, ["hash_key", "field"], order).select("hash_key", "field", "value")
 
 
 def write_hash_fields(df: DataFrame, client_factory: ClientFactory, batch_size: int = 500) -> None:

@@ -34,13 +34,27 @@ def _statement(verb: str, table: str, columns: Sequence[str], paramstyle: str) -
 
 
 def _writer(connect: Connect, statement: str, columns: Sequence[str], batch_size: int):
+    # Runs on executors: self-contained so that workers need not import this package.
     def write(rows: Iterable) -> None:
+        from datetime import date, datetime
+        from decimal import Decimal
+
+        def plain(value):
+            # values a DB-API driver accepts: decimals and dates as text
+            if isinstance(value, Decimal):
+                return str(value)
+            if isinstance(value, datetime):
+                return value.isoformat(sep=" ")
+            if isinstance(value, date):
+                return value.isoformat()
+            return value
+
         conn = connect()
         try:
             cur = conn.cursor()
             batch = []
             for r in rows:
-                batch.append(tuple(_plain(r[c]) for c in columns))
+                batch.append(tuple(plain(r[c]) for c in columns))
                 if len(batch) >= batch_size:
                     cur.executemany(statement, batch)
                     batch = []
@@ -55,17 +69,6 @@ def _writer(connect: Connect, statement: str, columns: Sequence[str], batch_size
     return write
 
 
-def _plain(value):
-    """Values a DB-API driver accepts: decimals and dates as text."""
-    from datetime import date, datetime
-    from decimal import Decimal
-    if isinstance(value, Decimal):
-        return str(value)
-    if isinstance(value, (datetime, date)):
-        return value.isoformat(sep=" ") if isinstance(value, datetime) else value.isoformat()
-    return value
-
-
 def upsert_rows(df: DataFrame, connect: Connect, table: str, keys: Sequence[str], *,
                 order: Column | None = None, verb: str = "REPLACE", paramstyle: str = "qmark",
                 batch_size: int = 1000) -> None:
