@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
 _BUCKET = "__arrival_bucket"
+_KEY = "__scan_key"
 _HOUR = "__arrival_hour"
 
 
@@ -73,8 +74,12 @@ def running_aggregate(
     grain_us = int(grain_seconds * 1_000_000)
     if bucket is None:
         bucket = F.expr(f"unix_micros(`{time_col}`) div {grain_us}")
-    rows = df.withColumn(_BUCKET, bucket)
-    part = keys + [_BUCKET]
+    # One struct key: NULL key values compare equal inside a struct, so grouping,
+    # windows and joins all hash the same column and the joins reuse the
+    # partitioning of the windows instead of re-shuffling the rows.
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    rows = df.withColumns({_KEY: key, _BUCKET: bucket})
+    part = [_KEY, _BUCKET]
 
     # (2) running value within the (key, bucket) group
     frame_end = Window.currentRow if inclusive else -1
@@ -83,39 +88,32 @@ def running_aggregate(
     inner = {name: f"__in_{name}" for name in measures}
     rows = rows.withColumns({inner[n]: _agg(k, e).over(w_in) for n, (k, e) in measures.items()})
 
-    # (3) bucket totals; the input is already clustered by (key, bucket)
+    # (3) bucket totals, then exclusive prefixes over buckets: within each hour,
+    # and across the hours of the key
     total = {name: f"__tot_{name}" for name in measures}
     tot = rows.groupBy(*part).agg(*[_agg(k, e).alias(total[n]) for n, (k, e) in measures.items()])
     tot = tot.withColumn(_HOUR, F.expr(f"`{_BUCKET}` div {buckets_per_group}"))
     prior = {name: f"__pri_{name}" for name in measures}
-    w_bucket = (Window.partitionBy(*(keys + [_HOUR])).orderBy(_BUCKET)
+    w_bucket = (Window.partitionBy(_KEY, _HOUR).orderBy(_BUCKET)
                 .rowsBetween(Window.unboundedPreceding, -1))
     tot = tot.withColumns({prior[n]: _agg(k, F.col(total[n])).over(w_bucket)
                            for n, (k, _) in measures.items()})
-    hours = tot.groupBy(*(keys + [_HOUR])).agg(
+    hours = tot.groupBy(_KEY, _HOUR).agg(
         *[_agg(k, F.col(total[n])).alias(total[n]) for n, (k, _) in measures.items()])
-    w_hour = Window.orderBy(_HOUR) if not keys else Window.partitionBy(*keys).orderBy(_HOUR)
-    w_hour = w_hour.rowsBetween(Window.unboundedPreceding, -1)
+    w_hour = (Window.partitionBy(_KEY).orderBy(_HOUR)
+              .rowsBetween(Window.unboundedPreceding, -1))
     hour_prior = {name: f"__hpri_{name}" for name in measures}
-    hours = hours.select(*keys, _HOUR, *[_agg(k, F.col(total[n])).over(w_hour).alias(hour_prior[n])
-                                         for n, (k, _) in measures.items()])
-    tot = _join_null_safe(tot, hours, keys + [_HOUR]).select(
+    hours = hours.select(_KEY, _HOUR, *[_agg(k, F.col(total[n])).over(w_hour).alias(hour_prior[n])
+                                        for n, (k, _) in measures.items()])
+    tot = tot.join(hours, on=[_KEY, _HOUR], how="left").select(
         *part, *[_combine(k, F.col(prior[n]), F.col(hour_prior[n])).alias(prior[n])
                  for n, (k, _) in measures.items()])
 
     # (4) join earlier buckets' totals back to the rows
-    out = _join_null_safe(rows, tot, part)
+    out = rows.join(tot, on=part, how="left")
     out = out.withColumns({n: _combine(k, F.col(inner[n]), F.col(prior[n]))
                            for n, (k, _) in measures.items()})
-    return out.drop(_BUCKET, *inner.values(), *prior.values())
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join on columns where NULL matches NULL; keeps the left's key columns."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in on],
-                           *[c for c in right.columns if c not in on])
-    cond = [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in on]
-    return left.join(renamed, on=cond, how="left").drop(*[f"__r_{c}" for c in on])
+    return out.select(*df.columns, *measures.keys())
 
 
 def running_count(df: DataFrame, out: str, *, keys: Sequence[str] = (),

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from trafficlens.functions.json import decode_objects, parse_object
 from trafficlens.functions.line_protocol import point_line
+from trafficlens.operators.broadcast import is_within
 from trafficlens.operators.text_match import keep_rows_containing_any
 from trafficlens.operators.windows import ts_floor
 from trafficlens.session import run_folder
@@ -67,13 +68,53 @@ def active_alert_words(words: DataFrame) -> DataFrame:
                  .select(F.col("word").alias("alert_word"), F.col("added_at").alias("alert_added_at")))
 
 
-def alert_counts(logs: DataFrame, words: DataFrame, level: str = ALERT_LEVEL) -> DataFrame:
-    """Per (batch, host, service): records whose loginfo holds an active keyword."""
+def with_alert_flag(logs: DataFrame, words: DataFrame, max_inline: int = 10_000) -> DataFrame:
+    """Add ``is_alert``: loginfo holds a keyword that was active at the record's batch.
+
+    A keyword table proven to have at most ``max_inline`` rows is inlined into
+    the expression (one pass over the logs, evaluated in generated code);
+    a larger one is matched with ``keep_rows_containing_any`` and joined back.
+    """
+    active = active_alert_words(words)
+    if is_within(active, max_inline):
+        rules = [F.struct(F.lit(r.alert_word).alias("w"), F.lit(r.alert_added_at).alias("at"))
+                 for r in active.collect()]
+        if not rules:
+            return logs.withColumn("is_alert", F.lit(False))
+        hit = F.exists(F.array(*rules), lambda k: (k["at"] <= F.col("batch_start"))
+                       & F.col("loginfo").contains(k["w"]))
+        return logs.withColumn("is_alert", F.coalesce(hit, F.lit(False)))
+    key = ["kafka_partition", "kafka_offset"]
     hits = keep_rows_containing_any(
-        logs.where(F.col("loginfo").isNotNull()), "loginfo", active_alert_words(words),
-        "alert_word", row_key=["kafka_partition", "kafka_offset"],
+        logs.where(F.col("loginfo").isNotNull()), "loginfo", active, "alert_word", row_key=key,
         extra=lambda: F.col("alert_added_at") <= F.col("batch_start"))
-    return hits.groupBy("batch_start", "hostname", "servicename").agg(
+    flagged = hits.select(*key, F.lit(True).alias("is_alert"))
+    return logs.join(flagged, on=key, how="left").withColumn(
+        "is_alert", F.coalesce(F.col("is_alert"), F.lit(False)))
+
+
+def level_and_alert_counts(logs: DataFrame, level: str = ALERT_LEVEL) -> DataFrame:
+    """Level counts plus one ``level`` row per (batch, host, service) with keyword hits.
+
+    One aggregation over grouping sets computes both: the full key counts
+    records, the key without the level counts flagged records. The input is
+    therefore decoded and shuffled once.
+    """
+    keys = ["batch_start", "hostname", "servicename", "logtype"]
+    agg = logs.groupingSets([keys, keys[:3]], *keys).agg(
+        F.count(F.lit(1)).alias("__rows"), F.count_if("is_alert").alias("__alerts"),
+        F.grouping_id().alias("__set"))
+    detail = F.col("__set") == 0
+    out = agg.where(detail | (F.col("__alerts") > 0))
+    return out.select(
+        *keys[:3], F.when(detail, F.col("logtype")).otherwise(F.lit(level)).alias("logtype"),
+        F.when(detail, F.col("__rows")).otherwise(F.col("__alerts")).alias("count"))
+
+
+def alert_counts(logs: DataFrame, words: DataFrame, level: str = ALERT_LEVEL) -> DataFrame:
+    """Per (batch, host, service): records whose loginfo holds an active keyword."""
+    flagged = with_alert_flag(logs, words).where("is_alert")
+    return flagged.groupBy("batch_start", "hostname", "servicename").agg(
         F.lit(level).alias("logtype"), F.count(F.lit(1)).alias("count"))
 
 
@@ -87,8 +128,7 @@ def keyword_alert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level counts plus an extra ``alter`` count of keyword hits per batch."""
     logs = with_batch(decode_logs(read_table(spark, data_dir, "log_records")))
     words = read_table(spark, data_dir, "alert_words")
-    counts = level_counts(logs).unionByName(alert_counts(logs, words))
-    return with_point_line(counts)
+    return with_point_line(level_and_alert_counts(with_alert_flag(logs, words)))
 
 
 def exception_side_output(spark: SparkSession, data_dir: str,

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.plans.orders import batch_token_counts, parse_order_lines, sharded_order_state
-from trafficlens.plans.service_logs import (alert_counts, decode_logs, level_counts,
-                                            with_batch, with_point_line)
+from trafficlens.plans.service_logs import (decode_logs, level_and_alert_counts, level_counts,
+                                            with_alert_flag, with_batch, with_point_line)
 from trafficlens.sources.topics import next_offsets
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -47,8 +47,8 @@ def _is_empty(batch: DataFrame) -> bool:
 
 def keyword_alert_batch(batch: DataFrame, words: DataFrame) -> DataFrame:
     """Level counts plus keyword-hit counts of one micro-batch, as points."""
-    logs = with_batch(decode_logs(batch))
-    return with_point_line(level_counts(logs).unionByName(alert_counts(logs, words)))
+    logs = with_alert_flag(with_batch(decode_logs(batch)), words)
+    return with_point_line(level_and_alert_counts(logs))
 
 
 def level_metrics_batch(batch: DataFrame) -> DataFrame:
