@@ -18,6 +18,7 @@ from trafficlens.operators.broadcast import is_within
 from trafficlens.operators.text_match import keep_rows_containing_any
 from trafficlens.operators.windows import ts_floor
 from trafficlens.session import run_folder
+from trafficlens.sources.files import read_day
 from trafficlens.sources.tables import read_table
 
 LOG_SCHEMA = T.StructType([
@@ -226,6 +227,19 @@ def archive_logs(spark: SparkSession, records: DataFrame, out_dir: str, stage_di
     inferred.write.mode("overwrite").orc(out_dir)
 
 
+def archive_logs_by_day(logs: DataFrame, out_dir: str) -> None:
+    """Write decoded logs as ORC partitioned by ``dt`` (the date of the message's
+    own time text), replacing only the days present in ``logs``."""
+    (logs.withColumn("dt", F.substring("time", 1, 10))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dt").orc(out_dir))
+
+
+def risk_words_for_day(spark: SparkSession, archive_dir: str, dt: str) -> DataFrame:
+    """Daily risk words read from a day-partitioned archive: only ``dt`` is scanned."""
+    return daily_risk_words(read_day(spark, archive_dir, dt), dt)
+
+
 def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
     """The archive read back, known columns first; absent ones are NULL."""
     df = spark.read.orc(out_dir)

@@ -101,3 +101,22 @@ def read_jdbc(spark, url: str, table: str, properties: dict | None = None,
                                upperBound=upper, numPartitions=partitions,
                                properties=properties or {})
     return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def upsert_routed(df: DataFrame, connect: Connect, target_col: str, keys: Sequence[str],
+                  targets: Sequence[str], *, order: Column | None = None,
+                  paramstyle: str = "qmark", batch_size: int = 1000) -> None:
+    """Upsert each row into the table named by its ``target_col``.
+
+    ``targets`` lists the possible tables (a fixed, small set); rows of each
+    are reduced to one per key and written with ``upsert_rows``. The input is
+    cached so it is computed once for all targets.
+    """
+    df = df.persist()
+    try:
+        for table in targets:
+            part = df.where(F.col(target_col) == F.lit(table)).drop(target_col)
+            upsert_rows(part, connect, table, keys, order=order, paramstyle=paramstyle,
+                        batch_size=batch_size)
+    finally:
+        df.unpersist()
