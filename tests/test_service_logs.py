@@ -84,3 +84,17 @@ def test_risk_words_split_on_single_space(spark):
     got = {r.word: r.count_num for r in
            daily_risk_words(decode_logs(_records(spark, values)), "2026-03-02").collect()}
     assert got == {"": 3, "a": 2, "b\tc": 1}
+
+
+def test_day_partitioned_archive_reads_one_day(spark, scratch_dir):
+    import os
+
+    from trafficlens.plans.service_logs import archive_logs_by_day, risk_words_for_day
+    values = [_log("h", "s", "WARN", "a b", time="2026-03-02 10:00:00,000"),
+              _log("h", "s", "WARN", "c", time="2026-03-03 10:00:00,000")]
+    out = os.path.join(scratch_dir, "archive")
+    archive_logs_by_day(decode_logs(_records(spark, values)), out)
+    words = risk_words_for_day(spark, out, "2026-03-03")
+    assert {r.word: r.count_num for r in words.collect()} == {"c": 1}
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "2026-03-03" in plan

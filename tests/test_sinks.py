@@ -120,3 +120,19 @@ def test_wide_column_round_trip(spark, scratch_dir):
 def test_latest_per_key_without_order(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], "k int, v string")
     assert sorted(tuple(r) for r in latest_per_key(df, ["k"]).collect()) == [(1, "b"), (2, None)]
+
+
+def test_routed_upsert_writes_each_target(spark, scratch_dir):
+    from trafficlens.sinks.relational import upsert_routed
+    db = os.path.join(scratch_dir, "shards.db")
+    con = sqlite3.connect(db)
+    for t in ("order1", "order"):
+        con.execute(f"CREATE TABLE {t} (order_id TEXT PRIMARY KEY, money TEXT, catagory INTEGER)")
+    con.commit()
+    df = spark.createDataFrame([("order1", "A", "1.00", 1), ("order", "B", "2.00", 9),
+                                ("order", "A", "3.00", 7)],
+                               "target_table string, order_id string, money string, catagory int")
+    upsert_routed(df, _sqlite(db), "target_table", ["order_id"], ["order1", "order"])
+    assert con.execute("SELECT * FROM order1").fetchall() == [("A", "1.00", 1)]
+    assert sorted(con.execute('SELECT * FROM "order"').fetchall()) == [("A", "3.00", 7),
+                                                                     ("B", "2.00", 9)]

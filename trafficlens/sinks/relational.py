@@ -28,9 +28,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | None = No
     return df.groupBy(*keys).agg(pick.alias("__v")).select(*keys, "__v.*")
 
 
-def _statement(verb: str, table: str, columns: Sequence[str], paramstyle: str) -> str:
+def _statement(verb: str, table: str, columns: Sequence[str], paramstyle: str,
+               quote: str = "`") -> str:
+    """Parameterised statement; identifiers are quoted (``order`` is a reserved word)."""
     marks = ", ".join(["?" if paramstyle == "qmark" else "%s"] * len(columns))
-    return f"{verb} INTO {table} ({', '.join(columns)}) VALUES ({marks})"
+    cols = ", ".join(f"{quote}{c}{quote}" for c in columns)
+    return f"{verb} INTO {quote}{table}{quote} ({cols}) VALUES ({marks})"
 
 
 def _writer(connect: Connect, statement: str, columns: Sequence[str], batch_size: int):

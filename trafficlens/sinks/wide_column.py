@@ -35,11 +35,11 @@ def put_cells(cells: DataFrame, client_factory: Callable[[], object], batch_size
     def send(rows: Iterable) -> None:
         client = client_factory()
         try:
-            current, family, values, sent = None, None, {}, 0
+            current, family, values = None, None, {}
             for r in rows:
                 if r.row_key != current and current is not None:
                     client.put(current, family, values)
-                    values, sent = {}, sent + 1
+                    values = {}
                 current, family = r.row_key, r.family
                 values[r.qualifier] = bytes(r.value)
             if current is not None:
