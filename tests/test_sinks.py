@@ -127,7 +127,7 @@ def test_routed_upsert_writes_each_target(spark, scratch_dir):
     db = os.path.join(scratch_dir, "shards.db")
     con = sqlite3.connect(db)
     for t in ("order1", "order"):
-        con.execute(f"CREATE TABLE {t} (order_id TEXT PRIMARY KEY, money TEXT, catagory INTEGER)")
+        con.execute(f"CREATE TABLE `{t}` (order_id TEXT PRIMARY KEY, money TEXT, catagory INTEGER)")
     con.commit()
     df = spark.createDataFrame([("order1", "A", "1.00", 1), ("order", "B", "2.00", 9),
                                 ("order", "A", "3.00", 7)],
