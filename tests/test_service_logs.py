@@ -98,3 +98,25 @@ def test_day_partitioned_archive_reads_one_day(spark, scratch_dir):
     assert {r.word: r.count_num for r in words.collect()} == {"c": 1}
     plan = words._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2026-03-03" in plan
+
+
+def test_keyword_pairs_same_on_both_paths(spark):
+    from trafficlens.operators.text_match import match_pairs
+    values = [_log("h", "s", "ERROR", "disk failure failure on node-7"),
+              _log("h", "s", "INFO", "xy"), _log("h", "s", "INFO", None)]
+    logs = decode_logs(_records(spark, values)).where(F.col("loginfo").isNotNull())
+    words = spark.createDataFrame([("failure",), ("xy",), ("node",), ("failure",), ("q",)],
+                                  "w string")
+    small = sorted((r.kafka_offset, r.w) for r in match_pairs(logs, "loginfo", words, "w").collect())
+    big = sorted((r.kafka_offset, r.w) for r in
+                 match_pairs(logs, "loginfo", words, "w", max_broadcast_rows=1).collect())
+    assert small == big == [(0, "failure"), (0, "node"), (1, "xy")]
+
+
+def test_unread_records_after_ledger(spark):
+    from trafficlens.sources.topics import next_offsets, unread
+    recs = spark.createDataFrame([(0, i, T0, "v") for i in range(5)] + [(1, 0, T0, "w")],
+                                 RECORDS)
+    ledger = next_offsets(recs.where("kafka_offset < 3 AND kafka_partition = 0"), "t_g")
+    left = sorted((r.kafka_partition, r.kafka_offset) for r in unread(recs, ledger, "t_g").collect())
+    assert left == [(0, 3), (0, 4), (1, 0)]

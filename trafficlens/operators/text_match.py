@@ -11,7 +11,8 @@ arrived"). ``%``, ``_`` and quotes are ordinary characters.
   at least ``gram`` characters is keyed by its first ``gram`` characters, each
   text is exploded into its distinct n-grams, and the equi-join on the n-gram
   yields candidates that are then verified with ``contains``. Keywords shorter
-  than ``gram`` form a table of bounded size (checked) that is broadcast.
+  than ``gram`` form a table of bounded size (at most ``max_short_rows``,
+  checked) that is broadcast.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ Condition = Callable[[], Column]
 def keep_rows_containing_any(
     rows: DataFrame, text_col: str, keywords: DataFrame, word_col: str, *,
     row_key: Sequence[str], extra: Condition | None = None,
-    max_broadcast_rows: int = 100_000, gram: int = 3,
+    max_broadcast_rows: int = 100_000, gram: int = 3, max_short_rows: int = 1_000_000,
 ) -> DataFrame:
     """Rows of ``rows`` whose ``text_col`` contains some keyword.
 
@@ -46,7 +47,7 @@ def keep_rows_containing_any(
         return rows.join(small, on=cond(), how="left_semi")
 
     short = keywords.where(F.length(word_col) < gram)
-    if not is_within(short, max_broadcast_rows):
+    if not is_within(short, max_short_rows):
         raise ValueError("too many distinct keywords shorter than the n-gram length")
     hit_short = rows.join(F.broadcast(short), on=cond(), how="left_semi")
 
@@ -60,3 +61,27 @@ def keep_rows_containing_any(
                .select(*row_key).distinct())
     hit_long = rows.join(matched, on=list(row_key), how="left_semi")
     return hit_short.unionByName(hit_long).dropDuplicates(list(row_key))
+
+
+def match_pairs(rows: DataFrame, text_col: str, keywords: DataFrame, word_col: str, *,
+                max_broadcast_rows: int = 100_000, gram: int = 3,
+                max_short_rows: int = 1_000_000) -> DataFrame:
+    """One row per (text row, distinct keyword it contains): ``rows`` columns plus
+    ``word_col``. Same two paths as ``keep_rows_containing_any``."""
+    words = keywords.select(word_col).distinct()
+    cond = F.col(text_col).contains(F.col(word_col))
+    small, proven = broadcast_if_small(words, max_broadcast_rows)
+    if proven:
+        return rows.join(small, on=cond, how="inner")
+    short = words.where(F.length(word_col) < gram)
+    if not is_within(short, max_short_rows):
+        raise ValueError("too many distinct keywords shorter than the n-gram length")
+    hit_short = rows.join(F.broadcast(short), on=cond, how="inner")
+    long_words = words.where(F.length(word_col) >= gram).withColumn(
+        "__gram", F.substring(word_col, 1, gram))
+    text = F.col(text_col)
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - gram + 1, F.lit(1)))
+    grams = rows.withColumn("__gram", F.explode(F.array_distinct(
+        F.transform(starts, lambda i: F.substring(text, i, gram)))))
+    hit_long = grams.join(long_words, on="__gram").where(cond).drop("__gram")
+    return hit_short.unionByName(hit_long)

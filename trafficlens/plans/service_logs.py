@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from trafficlens.functions.json import decode_objects, parse_object
 from trafficlens.functions.line_protocol import point_line
 from trafficlens.operators.broadcast import is_within
-from trafficlens.operators.text_match import keep_rows_containing_any
+from trafficlens.operators.text_match import keep_rows_containing_any, match_pairs
 from trafficlens.operators.windows import ts_floor
 from trafficlens.session import run_folder
 from trafficlens.sources.files import read_day
@@ -186,10 +186,9 @@ def label_words(words: DataFrame, marker: str = "Exception") -> DataFrame:
 def keyword_hit_counts(logs: DataFrame, words: DataFrame) -> DataFrame:
     """For each distinct keyword: log records whose loginfo contains it."""
     kw = words.where(F.col("word").isNotNull() & (F.col("word") != "")).select("word").distinct()
-    small = F.broadcast(kw)
-    hits = (logs.where(F.col("loginfo").isNotNull())
-                .join(small, F.col("loginfo").contains(F.col("word")), "inner")
-                .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    pairs = match_pairs(logs.where(F.col("loginfo").isNotNull()).select("loginfo"), "loginfo",
+                        kw, "word")
+    hits = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return (kw.join(hits, "word", "left")
               .select("word", F.coalesce("count", F.lit(0)).alias("count"),
                       F.lit("hits").alias("label")))

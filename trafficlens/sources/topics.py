@@ -13,6 +13,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.operators.broadcast import broadcast_if_small
+
 LEDGER_COLUMNS = ["topic_group", "partition", "next_offset"]
 
 
@@ -44,10 +46,15 @@ def next_offsets(batch: DataFrame, topic_group: str) -> DataFrame:
 
 
 def unread(records: DataFrame, ledger: DataFrame, topic_group: str) -> DataFrame:
-    """Records at or after each partition's stored next offset (all when none stored)."""
+    """Records at or after each partition's stored next offset (all when none stored).
+
+    The ledger holds one row per topic partition, so it is broadcast when that
+    bound is confirmed.
+    """
     stored = ledger.where(F.col("topic_group") == topic_group).select(
         F.col("partition").alias("kafka_partition"), "next_offset")
-    joined = records.join(F.broadcast(stored), on="kafka_partition", how="left")
+    side, _ = broadcast_if_small(stored, 1_000_000)
+    joined = records.join(side, on="kafka_partition", how="left")
     return joined.where(F.col("kafka_offset") >= F.coalesce(F.col("next_offset"), F.lit(0))) \
                  .drop("next_offset")
 
