@@ -109,3 +109,15 @@ def test_point_line_escaping(spark):
     line = df.select(point_line("prewarning", "host_service_logType",
                                 [F.col("h"), F.col("s"), F.col("l")], "count", F.col("n"))).first()[0]
     assert line == "prewarning,host_service_logType=host\\ a_svc\\,x_ count=3"
+
+
+def test_tag_table_function_in_sql(spark):
+    from trafficlens.functions.tags import register_tag_table_function
+    register_tag_table_function(spark, "split_tags_test")
+    spark.createDataFrame([(1, "a:1#b#a:2"), (2, "b"), (3, None)],
+                          "id int, tags string").createOrReplaceTempView("tag_rows_test")
+    inner = spark.sql("SELECT id, t.* FROM tag_rows_test, LATERAL split_tags_test(tags) t").collect()
+    assert sorted(tuple(r) for r in inner) == [(1, 1, "a", 1), (1, 3, "a", 2)]
+    outer = spark.sql("SELECT id, t.key FROM tag_rows_test LEFT JOIN LATERAL "
+                      "split_tags_test(tags) t ON TRUE").collect()
+    assert sorted((r.id, r.key) for r in outer) == [(1, "a"), (1, "a"), (2, None), (3, None)]

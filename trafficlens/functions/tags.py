@@ -34,3 +34,32 @@ def explode_tags(df: DataFrame, keep: list[str], outer: bool = False) -> DataFra
     items = F.coalesce(tag_items(F.col("tags")), F.array().cast(
         "array<struct<item_no:int,key:string,content:int>>"))
     return df.select(*keep, gen(items))
+
+
+def register_tag_table_function(spark, name: str = "split_tags"):
+    """Register ``name(tags)`` as a SQL table function yielding (item_no, key, content).
+
+    For SQL users who write ``LATERAL name(tags)`` (inner) or
+    ``LEFT JOIN LATERAL name(tags) ON TRUE`` (outer). It runs in Python per
+    row; DataFrame pipelines use ``explode_tags``, which stays in the JVM.
+    """
+    import re
+
+    from pyspark.sql.functions import udtf
+
+    integer = re.compile(r"[+-]?[0-9]+")
+
+    @udtf(returnType="item_no: int, key: string, content: int")
+    class SplitTags:
+        def eval(self, tags):
+            if tags is None:
+                return
+            for i, item in enumerate(tags.split("#"), start=1):
+                parts = item.split(":")
+                if len(parts) >= 2 and integer.fullmatch(parts[1]):
+                    value = int(parts[1])
+                    if -2**31 <= value < 2**31:
+                        yield i, parts[0], value
+
+    spark.udtf.register(name, SplitTags)
+    return SplitTags

@@ -51,3 +51,14 @@ def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a TCP socket (for demos; not fault tolerant)."""
     return (spark.readStream.format("socket").option("host", host).option("port", port).load()
             .withColumnRenamed("value", "line"))
+
+
+def read_search_index(spark: SparkSession, resource: str, options: dict | None = None,
+                      query: str | None = None) -> DataFrame:
+    """A search-index resource as a table through the Elasticsearch connector
+    (needs the connector on the classpath); ``query`` and filters on the
+    result are pushed to the index by the connector."""
+    reader = spark.read.format("es").options(**(options or {}))
+    if query:
+        reader = reader.option("es.query", query)
+    return reader.load(resource)

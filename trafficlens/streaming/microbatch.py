@@ -126,3 +126,15 @@ def file_topic_stream(spark: SparkSession, folder: str, schema, files_per_batch:
     """Topic-shaped Parquet files as a stream, a few files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
+
+
+def to_console(stream: DataFrame, label: str | None = None, mode: str = "append",
+               checkpoint_dir: str | None = None):
+    """Print each micro-batch, optionally tagged with a branch ``label`` column."""
+    from pyspark.sql import functions as F
+    if label is not None:
+        stream = stream.withColumn("branch", F.lit(label))
+    writer = stream.writeStream.format("console").outputMode(mode).option("truncate", "false")
+    if checkpoint_dir:
+        writer = writer.option("checkpointLocation", checkpoint_dir)
+    return writer.start()
