@@ -75,3 +75,23 @@ def test_distinct_visitors_stream(spark, scratch_dir):
             users.setdefault(start, set()).add(r[5])
     exp = {datetime.utcfromtimestamp(k / 1000): len(v) for k, v in users.items()}
     assert {k: v for k, v in got.items() if k in exp} == exp
+
+
+def test_count_or_time_trigger_stream_equals_batch(spark, scratch_dir):
+    from trafficlens.plans.traffic_running import _numbered_groups
+    from trafficlens.operators.windows import ts_floor
+    from trafficlens.streaming.stateful import count_or_time_trigger_stream
+    rows = _rows()
+    sentinel = (0, 120, datetime(2026, 3, 3), 1_772_509_600_000, "zz", "u9", 0)
+    schema = _stream_files(spark, rows + [sentinel], os.path.join(scratch_dir, "src"), pieces=3)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .parquet(os.path.join(scratch_dir, "src", "*")))
+    got = Counter(tuple(r) for r in _run(
+        spark, count_or_time_trigger_stream(stream), "trigger_stream",
+        os.path.join(scratch_dir, "ck")).where("domain IS NULL OR domain <> 'zz'").collect())
+    df = spark.createDataFrame(rows, SCHEMA).withColumn(
+        "window_start", ts_floor(F.col("kafka_ts"), 5))
+    groups = _numbered_groups(df, ["domain", "window_start"], 3, "firing_no")
+    exp = Counter(tuple(r) for r in groups.groupBy("domain", "window_start", "firing_no").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("traffic").alias("traffic_sum")).collect())
+    assert got == exp

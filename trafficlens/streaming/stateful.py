@@ -76,3 +76,67 @@ def run_to_parquet(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
         query.awaitTermination()
     finally:
         query.stop()
+
+
+TRIGGER_STATE = T.StructType([
+    T.StructField("firing", T.LongType()),
+    T.StructField("pending_rows", T.LongType()),
+    T.StructField("pending_sum", T.LongType()),
+    T.StructField("pending_has_sum", T.BooleanType()),
+])
+
+
+def count_or_time_trigger_stream(events: DataFrame, *, every: int = 3, window_seconds: int = 5,
+                                 key: str = "domain", value: str = "traffic",
+                                 time_col: str = "kafka_ts") -> DataFrame:
+    """Per key and processing-time window: a firing after every ``every`` rows,
+    and one for the remainder when the window's end passes the watermark.
+
+    State per (key, window) holds the firing number and the pending count and
+    sum; an event-time timeout at the window end flushes the remainder. Run in
+    ``append`` mode.
+    """
+    from pyspark.sql import functions as F
+
+    size_us = window_seconds * 1_000_000
+    rows = (events.withWatermark(time_col, "0 seconds")
+                  .withColumn("window_start", F.timestamp_micros(
+                      F.unix_micros(time_col) - F.pmod(F.unix_micros(time_col), F.lit(size_us)))))
+    out_schema = T.StructType([
+        T.StructField(key, events.schema[key].dataType),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("firing_no", T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("traffic_sum", T.LongType()),
+    ])
+    order = list(ARRIVAL_ORDER)
+
+    def fire(group_key, pdfs, state: GroupState):
+        k, start = group_key
+        firing, n, total, has = state.get if state.exists else (0, 0, 0, False)
+        out = []
+        if state.hasTimedOut:
+            if n:
+                out.append((k, start, firing + 1, n, total if has else None))
+            state.remove()
+        else:
+            frames = [p for p in pdfs if len(p)]
+            if frames:
+                batch = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+                for v in batch[value].tolist():
+                    n += 1
+                    if v is not None and not pd.isna(v):
+                        total, has = total + int(v), True
+                    if n == every:
+                        firing += 1
+                        out.append((k, start, firing, n, total if has else None))
+                        n, total, has = 0, 0, False
+            state.update((firing, n, total, has))
+            end_ms = int(pd.Timestamp(start).timestamp() * 1000) + window_seconds * 1000
+            state.setTimeoutTimestamp(end_ms)
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return rows.select(key, "window_start", value, *order).groupBy(key, "window_start") \
+        .applyInPandasWithState(fire, out_schema, TRIGGER_STATE, "append",
+                                GroupStateTimeout.EventTimeTimeout)
