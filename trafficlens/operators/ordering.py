@@ -7,7 +7,8 @@ kafka_offset``) and evaluate the running aggregate as a distributed prefix
 scan:
 
 1. every row falls into an arrival bucket (``kafka_ts`` cut into
-   ``grain_seconds`` slices);
+   ``grain_seconds`` slices, ten seconds by default: at high rates a bucket
+   stays a modest sort, at low rates there are few tiny groups);
 2. inside a (key, bucket) group the running value comes from a window
    function ordered by arrival;
 3. each (key, bucket) group is reduced to one total, and the totals of all
@@ -56,8 +57,8 @@ def running_aggregate(
     inclusive: bool = True,
     order_cols: Sequence[str] = ARRIVAL_ORDER,
     time_col: str = "kafka_ts",
-    grain_seconds: int = 1,
-    buckets_per_group: int = 3600,
+    grain_seconds: int = 10,
+    buckets_per_group: int = 360,
     bucket: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in arrival order.
@@ -85,13 +86,16 @@ def running_aggregate(
     frame_end = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*part).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, frame_end))
+    w_all = Window.partitionBy(*part)
     inner = {name: f"__in_{name}" for name in measures}
+    total = {name: f"__tot_{name}" for name in measures}
     rows = rows.withColumns({inner[n]: _agg(k, e).over(w_in) for n, (k, e) in measures.items()})
+    rows = rows.withColumns({total[n]: _agg(k, e).over(w_all) for n, (k, e) in measures.items()})
 
-    # (3) bucket totals, then exclusive prefixes over buckets: within each hour,
-    # and across the hours of the key
-    total = {name: f"__tot_{name}" for name in measures}
-    tot = rows.groupBy(*part).agg(*[_agg(k, e).alias(total[n]) for n, (k, e) in measures.items()])
+    # (3) bucket totals, read off the same windowed rows so the input is
+    # shuffled (and computed) once; then exclusive prefixes over buckets:
+    # within each hour, and across the hours of the key
+    tot = rows.groupBy(*part).agg(*[F.first(total[n]).alias(total[n]) for n in measures])
     tot = tot.withColumn(_HOUR, F.expr(f"`{_BUCKET}` div {buckets_per_group}"))
     prior = {name: f"__pri_{name}" for name in measures}
     w_bucket = (Window.partitionBy(_KEY, _HOUR).orderBy(_BUCKET)

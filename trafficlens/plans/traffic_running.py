@@ -4,7 +4,7 @@ These jobs reproduce keyed stream state (running sums, counters, count
 windows, changelogs) on a bounded table. Arrival order is
 ``kafka_ts, kafka_partition, kafka_offset``; NULL keys form one group and
 keys compare as exact text. All of them rest on ``running_aggregate``, a
-distributed prefix scan that splits each key's rows by arrival second, so a
+distributed prefix scan that splits each key's rows by ten-second arrival slices, so a
 hot domain never lands in one task.
 """
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators.ordering import running_aggregate, running_count
 from trafficlens.operators.windows import (WATERMARK, event_time_aggregate, floor_to,
                                            late_rows, on_time_windows, with_watermark_before)
+from trafficlens.session import materialize
 from trafficlens.sources.tables import read_table
 
 SECOND = 1000
@@ -109,14 +110,24 @@ def unique_visitors_per_minute(spark: SparkSession, data_dir: str,
 
 def unique_visitors_incremental(spark: SparkSession, data_dir: str,
                                 size_ms: int = MINUTE) -> DataFrame:
-    """Distinct visitors of each one-minute window so far, after every counted row."""
-    rows = on_time_windows(access_events(spark, data_dir), size_ms=size_ms)
+    """Distinct visitors of each one-minute window so far, after every counted row.
+
+    Three arrival-order steps run one after another (the watermark, the first
+    arrival of each visitor in a window, the running count of first arrivals);
+    each step's output is written to the checkpoint folder so the next one
+    reads it instead of recomputing the chain.
+    """
+    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "user_id", "event_ms"]
+    rows = on_time_windows(access_events(spark, data_dir).select(*cols), size_ms=size_ms)
     visitor = F.when(is_visitor(), F.col("user_id"))
-    rows = rows.withColumn("__visitor", visitor)
+    rows = materialize(rows.select("kafka_partition", "kafka_offset", "kafka_ts",
+                                   "window_start_ms", visitor.alias("__visitor")))
     seen = running_count(rows, "__seen", keys=["window_start_ms", "__visitor"])
     first = F.when(F.col("__visitor").isNotNull() & (F.col("__seen") == 1), 1).otherwise(0)
-    out = running_aggregate(seen.withColumn("__first", first.cast("long")),
-                            {"uv_so_far": ("sum", F.col("__first"))}, keys=["window_start_ms"])
+    seen = materialize(seen.select("kafka_partition", "kafka_offset", "kafka_ts",
+                                   "window_start_ms", first.cast("long").alias("__first")))
+    out = running_aggregate(seen, {"uv_so_far": ("sum", F.col("__first"))},
+                            keys=["window_start_ms"])
     return out.select("kafka_partition", "kafka_offset",
                       F.timestamp_millis("window_start_ms").alias("window_start"), "uv_so_far")
 

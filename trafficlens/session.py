@@ -61,12 +61,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return job_folder(spark, job, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
-
-    Used where one intermediate result feeds several branches of a plan: the
-    branches read the stored rows instead of recomputing the lineage, and a
-    lost executor costs a re-read, not a recomputation.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and continue from it.
+
+    Used where one intermediate result feeds several branches or further
+    arrival-order scans: the next steps read the stored columns instead of
+    recomputing the lineage, and a lost executor costs a re-read, not a
+    recomputation. (A reliable RDD checkpoint would compute the input twice;
+    a written table computes it once.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
