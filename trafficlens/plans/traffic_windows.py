@@ -112,21 +112,24 @@ def unique_visitors_incremental(spark: SparkSession, data_dir: str,
                                 size_ms: int = MINUTE) -> DataFrame:
     """Distinct visitors of each one-minute window so far, after every counted row.
 
-    Three arrival-order steps run one after another (the watermark, the first
-    arrival of each visitor in a window, the running count of first arrivals);
-    each step's output is written to the checkpoint folder so the next one
-    reads it instead of recomputing the chain.
+    A row adds a visitor when it is that visitor's first counted arrival in
+    the window (an aggregate of the minimum arrival per (window, visitor),
+    joined back); the answer is the running count of such rows per window.
+    The counted rows come out of the watermark scan and feed two branches,
+    so they are written once to the checkpoint folder and read back.
     """
     cols = ["kafka_partition", "kafka_offset", "kafka_ts", "user_id", "event_ms"]
     rows = on_time_windows(access_events(spark, data_dir).select(*cols), size_ms=size_ms)
     visitor = F.when(is_visitor(), F.col("user_id"))
     rows = materialize(rows.select("kafka_partition", "kafka_offset", "kafka_ts",
                                    "window_start_ms", visitor.alias("__visitor")))
-    seen = running_count(rows, "__seen", keys=["window_start_ms", "__visitor"])
-    first = F.when(F.col("__visitor").isNotNull() & (F.col("__seen") == 1), 1).otherwise(0)
-    seen = materialize(seen.select("kafka_partition", "kafka_offset", "kafka_ts",
-                                   "window_start_ms", first.cast("long").alias("__first")))
-    out = running_aggregate(seen, {"uv_so_far": ("sum", F.col("__first"))},
+    arrival = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+    firsts = (rows.where(F.col("__visitor").isNotNull())
+                  .groupBy("window_start_ms", "__visitor")
+                  .agg(F.min(arrival).alias("__first_at")))
+    flagged = rows.join(firsts, on=["window_start_ms", "__visitor"], how="left").withColumn(
+        "__first", F.coalesce((F.col("__first_at") == arrival).cast("long"), F.lit(0).cast("long")))
+    out = running_aggregate(flagged, {"uv_so_far": ("sum", F.col("__first"))},
                             keys=["window_start_ms"])
     return out.select("kafka_partition", "kafka_offset",
                       F.timestamp_millis("window_start_ms").alias("window_start"), "uv_so_far")
