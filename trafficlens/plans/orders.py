@@ -109,7 +109,10 @@ def enrich_orders(changes: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_0
     """
     rows = two_input_watermarks(changes, F.col("is_order"), "event_ms", delay_ms)
     rows = materialize(_with_window(rows, size_ms).withColumn("arrival", arrival_struct()))
-    levels = rows.select("kafka_ts", "kafka_partition", "kafka_offset", "wm_join")
+    # the join watermark never decreases, so only the first arrival at each of
+    # its values can be the first to reach a threshold
+    levels = (rows.groupBy("wm_join").agg(F.min("arrival").alias("__a"))
+                  .select("wm_join", "__a.*"))
 
     orders = rows.where("is_order").withColumn(
         "is_late", (F.col("wm_left") >= F.col("window_end_ms") - 1))
@@ -147,15 +150,19 @@ def enrich_orders(changes: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_0
                              F.explode(F.sequence(F.lit(1), F.lit(retries))).alias("attempt"))
     tries = tries.withColumn("threshold", F.col("window_end_ms") - 1
                              + (F.col("attempt") - 1) * F.lit(retry_every_ms))
-    tries = tries.join(fired, on="threshold", how="inner")
-    tries = latest_before(tries, "fired_at", cats, "catagory", "catagory_name", "catagory_name")
-    retried = tries.select(*order_cols, "catagory_name", F.lit("retry").alias("route"),
-                           F.col("attempt").cast("int"))
-
-    late = orders.where("is_late").select(*order_cols, "arrival")
-    late = latest_before(late, "arrival", cats, "catagory", "catagory_name", "catagory_name")
-    late = late.select(*order_cols, "catagory_name", F.lit("late").alias("route"),
-                       F.lit(0).alias("attempt"))
+    tries = tries.join(fired, on="threshold", how="inner").withColumnRenamed("fired_at", "__at")
+    late = orders.where("is_late").select(*order_cols, F.col("arrival").alias("__at"))
+
+    # one as-of lookup serves both paths: the category table as it stood when
+    # each retry fired or each late order arrived
+    lookups = tries.select("catagory", "__at").unionByName(late.select("catagory", "__at"))
+    names = latest_before(lookups.distinct(), "__at", cats, "catagory", "catagory_name",
+                          "catagory_name")
+    names = materialize(names.where(F.col("catagory_name").isNotNull()), "order_names")
+    retried = tries.join(names, on=["catagory", "__at"], how="left").select(
+        *order_cols, "catagory_name", F.lit("retry").alias("route"), F.col("attempt").cast("int"))
+    late = late.join(names, on=["catagory", "__at"], how="left").select(
+        *order_cols, "catagory_name", F.lit("late").alias("route"), F.lit(0).alias("attempt"))
 
     return (matched.unionByName(unnamed).unionByName(retried).unionByName(late)
             .select(*ENRICHED_COLUMNS))
