@@ -91,18 +91,22 @@ def daily_domain_province_traffic_hash(spark: SparkSession, data_dir: str) -> Da
         F.sum("traffic").alias("value"))
 
 
-def unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct known visitors per UTC day and domain (HyperLogLog++).
-
-    With a relative standard deviation of 1 % the 5 % error bound is five
-    standard deviations; small groups are counted exactly by the sketch's
-    sparse mode, and a group without known visitors gives 0.
+def unique_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct known visitors per UTC day and domain (HLL sketches).
+
+    Each group keeps a mergeable HyperLogLog sketch of at most ``2**lg_k``
+    registers (64 KiB at the default), whose relative standard error is about
+    0.4 %, so the 5 % bound is over ten standard errors; small groups stay in
+    the sketch's exact list mode, and a group without known visitors gives 0.
+    The sketches are aggregated map-side, so a hot domain never ships its
+    visitor ids to one task.
     """
     rows = access_events(spark, data_dir).where(F.col("event_ms").isNotNull())
     visitor = F.when(F.col("user_id").isNotNull() & (F.col("user_id") != "0"), F.col("user_id"))
     out = rows.groupBy(_utc_day().alias("day"), "domain").agg(
-        F.approx_count_distinct(visitor, rsd).alias("uv_estimate"))
-    return out.withColumn("uv_estimate", F.col("uv_estimate").cast("double"))
+        F.hll_sketch_agg(visitor, lg_k).alias("__sketch"))
+    return out.select("day", "domain",
+                      F.hll_sketch_estimate("__sketch").cast("double").alias("uv_estimate"))
 
 
 def stream_sql_view_projection(spark: SparkSession, data_dir: str,
