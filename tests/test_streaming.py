@@ -106,3 +106,54 @@ def test_word_count_survives_restart(spark, data_root, scratch_dir):
     got = {w: n for w, n, _ in con.execute("SELECT word, count_num, batch_start FROM word_count")}
     exp = {r.word: r.count_num for r in resumable_word_count(spark, data).collect()}
     assert got == exp
+
+
+def test_daily_hash_and_device_patch_streams(spark, data_root, scratch_dir):
+    from trafficlens.plans.devices import latest_views
+    from trafficlens.plans.traffic_reports import daily_province_traffic_hash
+    from trafficlens.sinks.keyvalue import hash_state
+    from trafficlens.streaming.microbatch import device_patch_job, hash_totals_job
+    from trafficlens.streaming.windows import running_totals_stream
+    data = os.path.join(data_root, "sf0.001")
+    events = read_table(spark, data, "access_events")
+    chunks = _stage(spark, events, os.path.join(scratch_dir, "staged"))
+    source = os.path.join(scratch_dir, "source")
+    for c in chunks:
+        _publish(c, source)
+    stream = file_topic_stream(spark, source, events.schema)
+    day = F.date_format(F.date_from_unix_date(F.floor(F.col("event_ms") / 86_400_000)
+                                              .cast("int")), "yyyyMMdd")
+    keyed = (stream.where(F.col("event_ms").isNotNull() & F.col("province").isNotNull())
+                   .withColumn("hash_key", F.concat(F.lit("flink_traffic_"), day))
+                   .withColumnRenamed("province", "field"))
+    totals = running_totals_stream(keyed, ["hash_key", "field"], "traffic")
+    writes = os.path.join(scratch_dir, "hash_writes")
+
+    def write_hash(df, batch_id):
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(writes)
+
+    q = (totals.writeStream.outputMode("update").foreachBatch(hash_totals_job(write_hash))
+         .option("checkpointLocation", os.path.join(scratch_dir, "ck1"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    final = hash_state(spark.read.parquet(writes), order=F.col("batch_id"))
+    assert Counter(tuple(r) for r in final.collect()) == Counter(
+        tuple(r) for r in daily_province_traffic_hash(spark, data).collect())
+
+    views = read_table(spark, data, "device_views").select(*RECORD_COLUMNS)
+    vsrc = os.path.join(scratch_dir, "vsource")
+    for c in _stage(spark, views, os.path.join(scratch_dir, "vstaged")):
+        _publish(c, vsrc)
+    patches = os.path.join(scratch_dir, "patches")
+
+    def write_patches(df, batch_id):
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(patches)
+
+    start_job(file_topic_stream(spark, vsrc, views.schema), device_patch_job(write_patches),
+              os.path.join(scratch_dir, "ck2"), available_now=True).awaitTermination()
+    applied = {r.id: r.last_visit_dt for r in
+               hash_state(spark.read.parquet(patches).select(
+                   F.lit("docs").alias("hash_key"), F.col("id").alias("field"),
+                   F.col("last_visit_dt").alias("value"), "batch_id"),
+                   order=F.col("batch_id")).select(F.col("field").alias("id"), F.col("value").alias("last_visit_dt")).collect()}
+    assert applied == {r.device_id: r.last_visit_dt for r in latest_views(views).collect()}

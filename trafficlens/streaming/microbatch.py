@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trafficlens.plans.orders import batch_token_counts, parse_order_lines, sharded_order_state
 from trafficlens.plans.service_logs import (decode_logs, level_and_alert_counts, level_counts,
@@ -131,10 +132,45 @@ def file_topic_stream(spark: SparkSession, folder: str, schema, files_per_batch:
 def to_console(stream: DataFrame, label: str | None = None, mode: str = "append",
                checkpoint_dir: str | None = None):
     """Print each micro-batch, optionally tagged with a branch ``label`` column."""
-    from pyspark.sql import functions as F
     if label is not None:
         stream = stream.withColumn("branch", F.lit(label))
     writer = stream.writeStream.format("console").outputMode(mode).option("truncate", "false")
     if checkpoint_dir:
         writer = writer.option("checkpointLocation", checkpoint_dir)
     return writer.start()
+
+
+def hash_totals_job(write_hash: BatchSink) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for an ``update``-mode running total stream: each
+    batch carries the totals it changed, written as hash fields (last write wins)."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not _is_empty(batch):
+            write_hash(batch, batch_id)
+    return run
+
+
+def owner_lookup_job(load_owners: Callable[[], DataFrame], write: BatchSink,
+                     default: int = 0) -> Callable[[DataFrame, int], None]:
+    """Per batch, read the live domain-owner table and name each event's owner as
+    the table stood when the event arrived (newest row wins, ``default`` if none)."""
+    from trafficlens.plans.enrichment import owner_versions, with_owner_as_of
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if _is_empty(batch):
+            return
+        write(with_owner_as_of(batch, owner_versions(load_owners()), default=default), batch_id)
+    return run
+
+
+def device_patch_job(write_patches: BatchSink) -> Callable[[DataFrame, int], None]:
+    """Per batch of view events, the last view of each device as a partial
+    document update (``last_visit_dt``), applied in arrival order."""
+    from trafficlens.plans.devices import latest_views
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if _is_empty(batch):
+            return
+        patches = latest_views(batch).select(
+            "device_id", F.col("device_id").alias("id"), "last_visit_dt")
+        write_patches(patches, batch_id)
+    return run
