@@ -136,3 +136,15 @@ def test_routed_upsert_writes_each_target(spark, scratch_dir):
     assert con.execute("SELECT * FROM order1").fetchall() == [("A", "1.00", 1)]
     assert sorted(con.execute('SELECT * FROM "order"').fetchall()) == [("A", "3.00", 7),
                                                                      ("B", "2.00", 9)]
+
+
+def test_cdn_export_round_trip(spark, data_root, scratch_dir):
+    from trafficlens.plans.cdn import cdn_access_etl, run_cdn_access_etl
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "cdn_tsv")
+    run_cdn_access_etl(spark, folder, out)
+    lines = spark.read.text(out).select(F.split("value", "\t", -1).alias("f")).collect()
+    back = sorted(tuple(r.f) for r in lines)
+    rows = sorted(tuple("" if v is None else str(v) for v in r)
+                  for r in cdn_access_etl(spark, folder).collect())
+    assert back == rows and all(len(r) == 23 for r in back)
