@@ -141,6 +141,13 @@ def late_rows_side_output(spark: SparkSession, data_dir: str, size_ms: int = 5 *
     return late_and_on_time(spark, data_dir, size_ms)[0]
 
 
+def on_time_window_sums(spark: SparkSession, data_dir: str, size_ms: int = 5 * SECOND
+                        ) -> DataFrame:
+    """Traffic per domain and 5 s window over on-time rows (the main output
+    next to ``late_rows_side_output``)."""
+    return late_and_on_time(spark, data_dir, size_ms)[1]
+
+
 def late_and_on_time(spark: SparkSession, data_dir: str, size_ms: int = 5 * SECOND
                      ) -> tuple[DataFrame, DataFrame]:
     """(late rows, traffic per domain and window over on-time rows)."""
@@ -294,6 +301,16 @@ FROM (SELECT *, max(event_ms) OVER (ORDER BY kafka_ts, kafka_partition, kafka_of
 WHERE (event_ms - ((event_ms % 5000) + 5000) % 5000) + 5000 - 1 <= wm
 """
 
+ON_TIME_WINDOW_SUMS_SQL = """
+SELECT domain, make_timestamp((event_ms - ((event_ms % 5000) + 5000) % 5000) * 1000) AS window_start,
+       sum(traffic) AS traffic_sum
+FROM (SELECT *, max(event_ms) OVER (ORDER BY kafka_ts, kafka_partition, kafka_offset
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+      FROM access_events WHERE event_ms IS NOT NULL)
+WHERE wm IS NULL OR (event_ms - ((event_ms % 5000) + 5000) % 5000) + 5000 - 1 > wm
+GROUP BY ALL
+"""
+
 WATERMARK_PER_ROW_SQL = """
 SELECT kafka_partition, kafka_offset, event_ms,
        greatest(coalesce(wm, event_ms), event_ms) - 5000 AS watermark,
