@@ -121,3 +121,10 @@ def test_tag_table_function_in_sql(spark):
     outer = spark.sql("SELECT id, t.key FROM tag_rows_test LEFT JOIN LATERAL "
                       "split_tags_test(tags) t ON TRUE").collect()
     assert sorted((r.id, r.key) for r in outer) == [(1, "a"), (1, "a"), (2, None), (3, None)]
+
+
+def test_point_line_with_time(spark):
+    from datetime import datetime
+    df = spark.createDataFrame([("h", 2, datetime(2026, 3, 2))], "h string, n long, t timestamp")
+    line = df.select(point_line("m", "k", [F.col("h")], "count", F.col("n"), F.col("t"))).first()[0]
+    assert line == "m,k=h count=2 1772409600000000000"

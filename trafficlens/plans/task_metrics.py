@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions.json import parse_object
+from trafficlens.sinks.relational import upsert_rows
 from trafficlens.sources.tables import read_table
 
 MIB = 1048576
@@ -89,6 +90,16 @@ def task_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_metric_rows(read_table(spark, data_dir, "event_log_lines"))
 
 
+def export_task_metrics(rows: DataFrame, connect, table: str = "task_log") -> None:
+    """Write metric rows to a relational log table.
+
+    Rows are written keyed by (app_id, task_id, log_type), so a task retried
+    after a lost executor, or a re-run over the same logs, rewrites its rows
+    instead of appending copies.
+    """
+    upsert_rows(rows, connect, table, ["app_id", "task_id", "log_type"])
+
+
 TASK_METRICS_EXPORT_SQL = """
 WITH ev AS (SELECT source_file, CAST(line AS JSON) AS j FROM event_log_lines
             WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'),

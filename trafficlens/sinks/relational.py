@@ -84,7 +84,11 @@ def upsert_rows(df: DataFrame, connect: Connect, table: str, keys: Sequence[str]
 
 def append_rows(df: DataFrame, connect: Connect, table: str, *, paramstyle: str = "qmark",
                 batch_size: int = 1000) -> None:
-    """Plain batched ``INSERT`` of every row."""
+    """Plain batched ``INSERT`` of every row.
+
+    A task retried after a failure inserts its rows again; prefer
+    ``upsert_rows`` with the table's key where rows have one.
+    """
     columns = df.columns
     df.foreachPartition(_writer(connect, _statement("INSERT", table, columns, paramstyle),
                                 columns, batch_size))
