@@ -172,8 +172,15 @@ def daily_risk_words(logs: DataFrame, dt: str) -> DataFrame:
 
 
 def daily_risk_word_count(spark: SparkSession, data_dir: str, dt: str = "2026-03-02") -> DataFrame:
-    """Word counts of the non-INFO service logs of day ``dt``."""
-    return daily_risk_words(decode_logs(read_table(spark, data_dir, "log_records")), dt)
+    """Word counts of the non-INFO service logs of day ``dt``.
+
+    A record of that day has the date text inside its raw value, so records
+    without it are dropped before any JSON is decoded; the exact day test on
+    the decoded time follows. (A day-partitioned archive is read with
+    ``risk_words_for_day``, which scans only that day's folder.)
+    """
+    records = read_table(spark, data_dir, "log_records").where(F.col("value").contains(dt))
+    return daily_risk_words(decode_logs(records), dt)
 
 
 def label_words(words: DataFrame, marker: str = "Exception") -> DataFrame:
