@@ -98,3 +98,17 @@ def test_latest_before(spark):
                  for r in latest_before(pts, "at", dim, "id", "name", "name").collect()
                  if r.id is not None)
     assert got == [(7, 1, "x1"), (7, 2, "x2"), (7, 9, "x1"), (8, 0, None)]
+
+
+def test_hot_slices_split_keep_results(spark):
+    rows = _rows(300, seed=13)
+    df = spark.createDataFrame(rows, SCHEMA)
+    plain = {r.kafka_offset: (r.s, r.n) for r in running_count(
+        running_aggregate(df, {"s": ("sum", F.col("v"))}, keys=["k"]), "n", keys=["k"]).collect()}
+    split = {r.kafka_offset: (r.s, r.n) for r in running_count(
+        running_aggregate(df, {"s": ("sum", F.col("v"))}, keys=["k"], hot_slice_rows=3),
+        "n", keys=["k"], hot_slice_rows=3).collect()}
+    assert split == plain
+    g_plain = {r.kafka_offset: r.pm for r in prior_max(df, "v", "pm").collect()}
+    g_split = {r.kafka_offset: r.pm for r in prior_max(df, "v", "pm", hot_slice_rows=2).collect()}
+    assert g_split == g_plain

@@ -60,6 +60,7 @@ def running_aggregate(
     grain_seconds: int = 10,
     buckets_per_group: int = 360,
     bucket: Column | None = None,
+    hot_slice_rows: int | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in arrival order.
 
@@ -70,11 +71,21 @@ def running_aggregate(
     ``order_cols``; it only routes rows to buckets. A different integer
     ``bucket`` expression may be given instead, as long as it never decreases
     along ``order_cols`` within a key. NULL keys form a group.
+
+    With ``hot_slice_rows``, a (key, slice) holding more rows than that (a
+    burst) is split further by millisecond of ``time_col``: the hot slices
+    are found with one counting pass, proven few, broadcast, and their rows
+    get sub-buckets that still follow arrival order.
     """
     keys = list(keys)
     grain_us = int(grain_seconds * 1_000_000)
+    sub = 1
     if bucket is None:
         bucket = F.expr(f"unix_micros(`{time_col}`) div {grain_us}")
+        if hot_slice_rows is not None:
+            bucket, sub = _split_hot_slices(df, keys, bucket, time_col, grain_us,
+                                            hot_slice_rows)
+    buckets_per_group *= sub
     # One struct key: NULL key values compare equal inside a struct, so grouping,
     # windows and joins all hash the same column and the joins reuse the
     # partitioning of the windows instead of re-shuffling the rows.
@@ -120,6 +131,25 @@ def running_aggregate(
     return out.select(*df.columns, *measures.keys())
 
 
+def _split_hot_slices(df: DataFrame, keys: list[str], slice_col: Column, time_col: str,
+                      grain_us: int, max_rows: int) -> tuple[Column, int]:
+    """Bucket expression that splits (key, slice) groups above ``max_rows`` rows by
+    millisecond; buckets are ``slice * per_slice + sub``, so their order is kept."""
+    from trafficlens.operators.broadcast import is_within
+    per_slice = max(grain_us // 1000, 1)
+    key_text = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+    tag = F.concat(key_text, F.lit("|"), slice_col.cast("string"))
+    counts = df.groupBy(tag.alias("__tag")).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > max_rows).select("__tag")
+    if not is_within(hot, 100_000):
+        raise ValueError("too many hot arrival slices; lower grain_seconds")
+    hot_tags = [r["__tag"] for r in hot.collect()]
+    if not hot_tags:
+        return slice_col * per_slice, per_slice
+    ms = F.expr(f"(unix_micros(`{time_col}`) div 1000) % {per_slice}")
+    return slice_col * per_slice + F.when(tag.isin(hot_tags), ms).otherwise(0), per_slice
+
+
 def running_count(df: DataFrame, out: str, *, keys: Sequence[str] = (),
                   inclusive: bool = True, **kwargs) -> DataFrame:
     """Number of rows of the same key up to this row (1-based when inclusive)."""

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from trafficlens.operators.ordering import prior_max
 
 WATERMARK = "watermark_before"
+# A watermark scan sees every row, so a burst of arrivals lands in one slice;
+# slices above this many rows are split by millisecond.
+HOT_SLICE_ROWS = 5_000_000
 
 
 def floor_to(ms: Column, step_ms: int) -> Column:
@@ -51,6 +54,7 @@ def window_starts(ms: Column, size_ms: int, slide_ms: int | None = None) -> Colu
 def with_watermark_before(df: DataFrame, event_col: str = "event_ms", *,
                           out: str = WATERMARK, **order_kwargs) -> DataFrame:
     """Largest event time of strictly earlier arrivals (NULL for the first)."""
+    order_kwargs.setdefault("hot_slice_rows", HOT_SLICE_ROWS)
     return prior_max(df, F.col(event_col), out, **order_kwargs)
 
 
