@@ -77,6 +77,16 @@ def device_last_visit_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     return patch_documents(docs, latest_views(read_table(spark, data_dir, "device_views")))
 
 
+def run_device_index(spark: SparkSession, data_dir: str, client_factory) -> None:
+    """Load the history into a document index by id, then apply the view
+    patches as partial updates (absent documents are created)."""
+    from trafficlens.sinks.keyvalue import write_documents
+    write_documents(device_history_load(spark, data_dir), client_factory)
+    patches = latest_views(read_table(spark, data_dir, "device_views")).select(
+        F.col("device_id").alias("id"), "device_id", "last_visit_dt")
+    write_documents(patches, client_factory, partial=True)
+
+
 def count_documents(docs: DataFrame) -> DataFrame:
     """Documents with a device id, as a one-row table."""
     return docs.where(F.col("device_id").isNotNull()).agg(

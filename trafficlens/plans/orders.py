@@ -18,6 +18,8 @@ from trafficlens.operators.lateness import (arrival_struct, first_arrival_reachi
                                             latest_before, two_input_watermarks)
 from trafficlens.operators.windows import floor_to, ts_floor
 from trafficlens.session import materialize
+from trafficlens.sinks.relational import upsert_routed
+from trafficlens.sources.topics import next_offsets
 from trafficlens.sources.tables import read_table
 
 KAFKA_COLS = ["kafka_partition", "kafka_offset", "kafka_ts"]
@@ -219,6 +221,19 @@ def order_category_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded_order_state(parse_order_lines(read_table(spark, data_dir, "order_records")))
 
 
+SHARD_TABLES = ["order1", "order2", "order3", "order4", "order"]
+
+
+def run_order_category_sharding(spark: SparkSession, data_dir: str, connect,
+                                save_offsets, topic_group: str = "orders_shards") -> None:
+    """Upsert every order into its category table, then store each partition's
+    next offset (``save_offsets`` takes the ledger rows)."""
+    records = read_table(spark, data_dir, "order_records")
+    upsert_routed(order_category_sharding(spark, data_dir), connect, "target_table",
+                  ["order_id"], SHARD_TABLES)
+    save_offsets(next_offsets(records, topic_group))
+
+
 # --- per-batch token counts --------------------------------------------------
 
 def split_tokens(value) -> F.Column:

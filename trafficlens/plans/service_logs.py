@@ -18,6 +18,7 @@ from trafficlens.operators.broadcast import is_within
 from trafficlens.operators.text_match import keep_rows_containing_any, match_pairs
 from trafficlens.operators.windows import ts_floor
 from trafficlens.session import run_folder
+from trafficlens.sinks.relational import upsert_rows
 from trafficlens.sources.files import read_day
 from trafficlens.sources.tables import read_table
 
@@ -142,6 +143,17 @@ def exception_side_output(spark: SparkSession, data_dir: str,
     return side.unionByName(main)
 
 
+def run_exception_side_output(spark: SparkSession, data_dir: str, write_side, write_main,
+                              marker: str = "Exception") -> None:
+    """Deliver the side branch (raw exception records) and the main branch
+    (per-host counts) to their own sinks, each a function of a DataFrame."""
+    logs = decode_logs(read_table(spark, data_dir, "log_records"))
+    side, main = split_side_output(
+        logs, F.coalesce(F.col("loginfo").contains(marker), F.lit(False)))
+    write_side(side)
+    write_main(main)
+
+
 def split_side_output(logs: DataFrame, is_side) -> tuple[DataFrame, DataFrame]:
     """The two branches as separate DataFrames with one shared schema."""
     side = logs.where(is_side).select(
@@ -183,6 +195,13 @@ def daily_risk_word_count(spark: SparkSession, data_dir: str, dt: str = "2026-03
     return daily_risk_words(decode_logs(records), dt)
 
 
+def run_daily_risk_word_count(spark: SparkSession, data_dir: str, dt: str, connect,
+                              table: str = "risk_word") -> None:
+    """Upsert one day's word counts into a relational table keyed by (dt, word);
+    running it again for the same day leaves the same rows."""
+    upsert_rows(daily_risk_word_count(spark, data_dir, dt), connect, table, ["dt", "word"])
+
+
 def label_words(words: DataFrame, marker: str = "Exception") -> DataFrame:
     """Each keyword row as (word, NULL count, 'error' | 'info')."""
     return words.where(F.col("word").isNotNull()).select(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.operators.windows import ts_floor
+from trafficlens.sinks.keyvalue import write_hash_fields
+from trafficlens.sinks.relational import upsert_rows
 from trafficlens.sources.tables import read_table
 
 WINDOW_SECONDS = 5
@@ -34,6 +36,21 @@ def proctime_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("domain", "window_start").agg(F.sum("traffic").alias("traffic_sum"))
 
 
+def run_proctime_window_sum(spark: SparkSession, data_dir: str, connect, hash_client_factory,
+                            table: str = "domain_traffic", hash_key: str = "domain_traffic"
+                            ) -> DataFrame:
+    """Write each domain's window sums: upserted into a relational table keyed by
+    domain and set as fields of one named hash; in both the latest window wins."""
+    sums = proctime_window_sum(spark, data_dir)
+    latest = sums.groupBy("domain").agg(
+        F.max_by("traffic_sum", "window_start").alias("traffic_sum"))
+    upsert_rows(latest.where(F.col("domain").isNotNull()), connect, table, ["domain"])
+    write_hash_fields(latest.where(F.col("domain").isNotNull()).select(
+        F.lit(hash_key).alias("hash_key"), F.col("domain").alias("field"),
+        F.col("traffic_sum").alias("value")), hash_client_factory)
+    return sums
+
+
 def global_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """One traffic total across all keys per 5 s processing-time window."""
     rows = _proc_window(access_events(spark, data_dir))

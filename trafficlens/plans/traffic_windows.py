@@ -17,6 +17,7 @@ from trafficlens.operators.ordering import running_aggregate, running_count
 from trafficlens.operators.windows import (WATERMARK, event_time_aggregate, floor_to,
                                            late_rows, on_time_windows, with_watermark_before)
 from trafficlens.session import materialize
+from trafficlens.sinks.keyvalue import write_hash_fields
 from trafficlens.sources.tables import read_table
 
 SECOND = 1000
@@ -189,6 +190,14 @@ def windowed_sum_to_hash(spark: SparkSession, data_dir: str, size_ms: int = 5 *
         F.col("user_id").alias("field"), "value", "window_start")
 
 
+def run_windowed_sum_to_hash(spark: SparkSession, data_dir: str, hash_client_factory,
+                             hash_key: str = "user_traffic") -> None:
+    """Write each user's latest window sum as a field of one named hash."""
+    latest = windowed_sum_to_hash(spark, data_dir)
+    write_hash_fields(latest.select(F.lit(hash_key).alias("hash_key"), "field", "value"),
+                      hash_client_factory)
+
+
 def latest_window_per_key(sums: DataFrame, key: str) -> DataFrame:
     """Keep each key's latest-ending window: the value a last-write-wins hash holds."""
     latest = sums.groupBy(key).agg(F.max_by(F.struct("window_start", "value"), "window_start")
