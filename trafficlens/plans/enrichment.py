@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.ip import ipv4_to_long, register_parse_ip
+from trafficlens.functions.ip import register_parse_ip
 from trafficlens.functions.tags import explode_tags
 from trafficlens.operators.async_lookup import resolve_keys
 from trafficlens.operators.broadcast import broadcast_if_small

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.operators.ordering import running_aggregate, running_count
-from trafficlens.operators.windows import (WATERMARK, event_time_aggregate, floor_to,
+from trafficlens.operators.ordering import running_aggregate
+from trafficlens.operators.windows import (WATERMARK, event_time_aggregate,
                                            late_rows, on_time_windows, with_watermark_before)
 from trafficlens.session import materialize
 from trafficlens.sinks.keyvalue import write_hash_fields
