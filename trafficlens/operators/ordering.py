@@ -13,12 +13,14 @@ scan:
    function ordered by arrival;
 3. each (key, bucket) group is reduced to one total, and the totals of all
    earlier buckets of the key are combined by a second, much smaller scan
-   that is itself split by hour;
+   (one row per slice of the key; split by hour when there is no key, so the
+   buckets of a long span never share one task);
 4. the two parts are joined back on (key, bucket).
 
 No step sorts the whole input in one task: the largest group a task sees is
-one key's rows within one bucket, or one key's bucket totals within one
-hour. A hot key therefore spreads over as many tasks as it has buckets.
+one key's rows within one bucket, or one key's bucket totals (bounded by the
+time span, not by the data). A hot key therefore spreads over as many tasks
+as it has buckets.
 """
 
 from __future__ import annotations
@@ -104,25 +106,35 @@ def running_aggregate(
     rows = rows.withColumns({total[n]: _agg(k, e).over(w_all) for n, (k, e) in measures.items()})
 
     # (3) bucket totals, read off the same windowed rows so the input is
-    # shuffled (and computed) once; then exclusive prefixes over buckets:
-    # within each hour, and across the hours of the key
+    # shuffled (and computed) once; then exclusive prefixes over buckets
     tot = rows.groupBy(*part).agg(*[F.first(total[n]).alias(total[n]) for n in measures])
-    tot = tot.withColumn(_HOUR, F.expr(f"`{_BUCKET}` div {buckets_per_group}"))
     prior = {name: f"__pri_{name}" for name in measures}
-    w_bucket = (Window.partitionBy(_KEY, _HOUR).orderBy(_BUCKET)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    tot = tot.withColumns({prior[n]: _agg(k, F.col(total[n])).over(w_bucket)
-                           for n, (k, _) in measures.items()})
-    hours = tot.groupBy(_KEY, _HOUR).agg(
-        *[_agg(k, F.col(total[n])).alias(total[n]) for n, (k, _) in measures.items()])
-    w_hour = (Window.partitionBy(_KEY).orderBy(_HOUR)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    hour_prior = {name: f"__hpri_{name}" for name in measures}
-    hours = hours.select(_KEY, _HOUR, *[_agg(k, F.col(total[n])).over(w_hour).alias(hour_prior[n])
-                                        for n, (k, _) in measures.items()])
-    tot = tot.join(hours, on=[_KEY, _HOUR], how="left").select(
-        *part, *[_combine(k, F.col(prior[n]), F.col(hour_prior[n])).alias(prior[n])
-                 for n, (k, _) in measures.items()])
+    if keys:
+        # one key's bucket totals are bounded by the time span (one row per
+        # slice), so a single window per key gives the earlier-bucket prefix
+        w_key = (Window.partitionBy(_KEY).orderBy(_BUCKET)
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        tot = tot.select(*part, *[_agg(k, F.col(total[n])).over(w_key).alias(prior[n])
+                                  for n, (k, _) in measures.items()])
+    else:
+        # without keys every bucket shares one group: split it by hour so no
+        # task holds all buckets of a long span
+        tot = tot.withColumn(_HOUR, F.expr(f"`{_BUCKET}` div {buckets_per_group}"))
+        w_bucket = (Window.partitionBy(_KEY, _HOUR).orderBy(_BUCKET)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+        tot = tot.withColumns({prior[n]: _agg(k, F.col(total[n])).over(w_bucket)
+                               for n, (k, _) in measures.items()})
+        hours = tot.groupBy(_KEY, _HOUR).agg(
+            *[_agg(k, F.col(total[n])).alias(total[n]) for n, (k, _) in measures.items()])
+        w_hour = (Window.partitionBy(_KEY).orderBy(_HOUR)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        hour_prior = {name: f"__hpri_{name}" for name in measures}
+        hours = hours.select(_KEY, _HOUR, *[_agg(k, F.col(total[n])).over(w_hour)
+                                            .alias(hour_prior[n])
+                                            for n, (k, _) in measures.items()])
+        tot = tot.join(hours, on=[_KEY, _HOUR], how="left").select(
+            *part, *[_combine(k, F.col(prior[n]), F.col(hour_prior[n])).alias(prior[n])
+                     for n, (k, _) in measures.items()])
 
     # (4) join earlier buckets' totals back to the rows
     out = rows.join(tot, on=part, how="left")
