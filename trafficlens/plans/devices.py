@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from trafficlens.functions.json import decode_objects
 from trafficlens.operators.lateness import arrival_struct
-from trafficlens.session import run_folder
+from trafficlens.session import materialize, run_folder
 from trafficlens.sinks.wide_column import scan_family, write_cells
 from trafficlens.sources.tables import read_table
 
@@ -94,8 +94,13 @@ def count_documents(docs: DataFrame) -> DataFrame:
 
 
 def device_index_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of indexed documents that carry a device id."""
-    return count_documents(device_last_visit_patch(spark, data_dir))
+    """Number of indexed documents that carry a device id.
+
+    The patched documents are stored as a columnar index table and read back
+    with the ``device_id IS NOT NULL`` filter pushed into the scan.
+    """
+    index = materialize(device_last_visit_patch(spark, data_dir), "device_index")
+    return count_documents(index)
 
 
 def to_cells(rows: DataFrame, key: str = "device_id", family: str = FAMILY,
