@@ -239,25 +239,32 @@ ARCHIVE_COLUMNS = T.StructType([
 ])
 
 
-def archive_logs(spark: SparkSession, records: DataFrame, out_dir: str, stage_dir: str) -> None:
+def archive_logs(spark: SparkSession, records: DataFrame, out_dir: str, stage_dir: str,
+                 mode: str = "errorifexists") -> None:
     """Write every JSON-object value of ``records`` to ``out_dir`` as ORC.
 
     The schema is inferred from the messages (a distributed pass over the
-    staged JSON lines), and the target directory is replaced, so re-running
-    gives the same contents.
+    JSON lines staged in ``stage_dir``, which must not exist yet). With
+    ``mode="overwrite"`` the target directory is replaced, so re-running gives
+    the same contents; by default an existing target is an error and nothing
+    is removed.
     """
     objects = records.where(parse_object(F.col("value"), LOG_SCHEMA).isNotNull()).select("value")
-    objects.write.mode("overwrite").text(stage_dir)
+    objects.write.text(stage_dir)
     inferred = spark.read.option("mode", "DROPMALFORMED").json(stage_dir)
-    inferred.write.mode("overwrite").orc(out_dir)
+    inferred.write.mode(mode).orc(out_dir)
 
 
-def archive_logs_by_day(logs: DataFrame, out_dir: str) -> None:
+def archive_logs_by_day(logs: DataFrame, out_dir: str, replace_days: bool = False) -> None:
     """Write decoded logs as ORC partitioned by ``dt`` (the date of the message's
-    own time text), replacing only the days present in ``logs``."""
-    (logs.withColumn("dt", F.substring("time", 1, 10))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dt").orc(out_dir))
+    own time text). Rows are appended; with ``replace_days`` only the days
+    present in ``logs`` are replaced (dynamic partition overwrite)."""
+    writer = logs.withColumn("dt", F.substring("time", 1, 10)).write.partitionBy("dt")
+    if replace_days:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.orc(out_dir)
 
 
 def risk_words_for_day(spark: SparkSession, archive_dir: str, dt: str) -> DataFrame:
@@ -277,7 +284,8 @@ def service_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log topic as ORC with an inferred schema and return the archive."""
     run = run_folder(spark, "service_log_archive")
     out_dir = f"{run}/orc"
-    archive_logs(spark, read_table(spark, data_dir, "log_records"), out_dir, f"{run}/stage")
+    archive_logs(spark, read_table(spark, data_dir, "log_records"), out_dir, f"{run}/stage",
+                 mode="overwrite")
     return read_archive(spark, out_dir)
 
 

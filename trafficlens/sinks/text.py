@@ -12,6 +12,7 @@ def tsv_line(df: DataFrame, null_as: str = "") -> DataFrame:
                                          for c in df.columns]).alias("value"))
 
 
-def write_tsv(df: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write rows as tab-separated text files: no header, no quoting."""
+def write_tsv(df: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write rows as tab-separated text files: no header, no quoting. An existing
+    ``out_dir`` is an error unless another ``mode`` (such as overwrite) is given."""
     tsv_line(df).write.mode(mode).text(out_dir)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_cells(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store cells under ``path``, one folder per family."""
+def write_cells(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store cells under ``path``, one folder per family (an existing path is an
+    error unless another ``mode`` is given)."""
     cells.write.mode(mode).partitionBy("family").parquet(path)
 
 

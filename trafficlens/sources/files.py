@@ -38,9 +38,10 @@ def read_day(spark: SparkSession, path: str, dt: str, fmt: str = "orc",
 
 def snapshot_stream(spark: SparkSession, table: DataFrame, folder: str,
                     rows_per_file: int | None = None) -> DataFrame:
-    """Read ``table`` once, store the snapshot under ``folder`` and return it as a
-    stream that ends after the snapshot (run it with an ``availableNow`` trigger)."""
-    writer = table.write.mode("overwrite")
+    """Read ``table`` once, store the snapshot under ``folder`` (which must not
+    exist yet) and return it as a stream that ends after the snapshot (run it
+    with an ``availableNow`` trigger)."""
+    writer = table.write
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(folder)
