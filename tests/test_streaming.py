@@ -157,3 +157,28 @@ def test_daily_hash_and_device_patch_streams(spark, data_root, scratch_dir):
                    F.col("last_visit_dt").alias("value"), "batch_id"),
                    order=F.col("batch_id")).select(F.col("field").alias("id"), F.col("value").alias("last_visit_dt")).collect()}
     assert applied == {r.device_id: r.last_visit_dt for r in latest_views(views).collect()}
+
+
+def test_owner_lookup_stream_equals_batch(spark, data_root, scratch_dir):
+    from trafficlens.plans.enrichment import domain_user_live_lookup
+    from trafficlens.streaming.microbatch import owner_lookup_job
+    data = os.path.join(data_root, "sf0.001")
+    events = read_table(spark, data, "access_events").select(
+        "kafka_partition", "kafka_offset", "event_ms", "domain", "traffic", "kafka_ts")
+    source = os.path.join(scratch_dir, "source")
+    for c in _stage(spark, events, os.path.join(scratch_dir, "staged")):
+        _publish(c, source)
+    out = os.path.join(scratch_dir, "owned")
+    loads = []
+
+    def load_owners():
+        loads.append(1)
+        return read_table(spark, data, "user_domains")
+
+    job = owner_lookup_job(load_owners, lambda df, batch_id: df.drop("kafka_ts").write.mode(
+        "append").parquet(out))
+    start_job(file_topic_stream(spark, source, events.schema), job,
+              os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination()
+    got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    exp = Counter(tuple(r) for r in domain_user_live_lookup(spark, data).collect())
+    assert got == exp and len(loads) >= 1
