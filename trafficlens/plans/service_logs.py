@@ -70,7 +70,7 @@ def active_alert_words(words: DataFrame) -> DataFrame:
                  .select(F.col("word").alias("alert_word"), F.col("added_at").alias("alert_added_at")))
 
 
-def with_alert_flag(logs: DataFrame, words: DataFrame, max_inline: int = 10_000) -> DataFrame:
+def with_alert_flag(logs: DataFrame, words: DataFrame, max_inline: int = 1_000) -> DataFrame:
     """Add ``is_alert``: loginfo holds a keyword that was active at the record's batch.
 
     A keyword table proven to have at most ``max_inline`` rows is inlined into
