@@ -120,3 +120,16 @@ def test_unread_records_after_ledger(spark):
     ledger = next_offsets(recs.where("kafka_offset < 3 AND kafka_partition = 0"), "t_g")
     left = sorted((r.kafka_partition, r.kafka_offset) for r in unread(recs, ledger, "t_g").collect())
     assert left == [(0, 3), (0, 4), (1, 0)]
+
+
+def test_alert_flag_same_inline_and_joined(spark):
+    from trafficlens.plans.service_logs import with_alert_flag
+    values = [_log("h", "s", "ERROR", "abc a_c"), _log("h", "s", "INFO", "50%"),
+              _log("h", "s", "INFO", None), _log("h", "s", "INFO", "plain")]
+    logs = with_batch(decode_logs(_records(spark, values)))
+    words = spark.createDataFrame([(1, "a_c", T0), (2, "%", T0),
+                                   (3, "plain", T0 + timedelta(days=1)), (4, None, T0)], WORDS)
+    inline = {r.kafka_offset: r.is_alert for r in with_alert_flag(logs, words).collect()}
+    joined = {r.kafka_offset: r.is_alert for r in
+              with_alert_flag(logs, words, max_inline=0).collect()}
+    assert inline == joined == {0: True, 1: True, 2: False, 3: False}
