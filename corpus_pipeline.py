@@ -56,9 +56,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows that share an id, or have none, share the largest number of repeats.
     """
-    repeats = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("repeats").alias("repeats"))
-    return (docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("id")))
-            .withColumn("turn", F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int"))))
+    repeats = mix_sources(docs).groupBy("doc_id").agg(F.max("repeats").alias("repeats")).alias("mix")
+    return (docs.alias("docs").join(repeats, F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
+            .select("docs.*", F.explode(F.array_repeat(F.lit(0), F.col("mix.repeats").cast("int"))).alias("_turn"))
             .select(docs.columns))
 
 
