@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import duckdb
 
+from trafficlens.plans.devices import device_wide_column_roundtrip
 from trafficlens.plans.catalog import data_dictionary, register_tables
 from trafficlens.plans.devices import latest_views, load_documents, patch_documents
 from trafficlens.plans.traffic_reports import unique_visitors_approx
@@ -71,3 +72,18 @@ def test_data_dictionary_lists_every_column(spark, data_root):
                    ("ip_ranges", "range_start", "bigint", ""),
                    ("ip_ranges", "region", "string", "")]
     assert {r.db for r in rows} == {"dictionary_test"}
+
+
+def test_roundtrip_rows_exist_in_the_history(spark, scratch_dir):
+    rows = [("d1", "a", "2026-01-02"), ("d1", "b", "2026-01-01"), ("d2", None, "2026-01-01"), ("d2", "c", None)]
+    history = spark.createDataFrame(rows, "device_id string, new_cid string, first_visit_dt string")
+    history.write.parquet(f"{scratch_dir}/device_history.parquet")
+    found = {tuple(r) for r in device_wide_column_roundtrip(spark, scratch_dir).collect()}
+    assert len(found) == 2 and found <= set(rows)
+
+
+def test_repointed_table_shows_its_new_columns(spark, scratch_dir):
+    for folder, column in (("a", "old"), ("b", "new")):
+        spark.range(1).withColumnRenamed("id", column).write.parquet(f"{scratch_dir}/{folder}/t.parquet")
+        register_tables(spark, f"{scratch_dir}/{folder}", "repointed", ["t"])
+    assert [r.column for r in data_dictionary(spark, "repointed").collect()] == ["new"]

@@ -19,24 +19,23 @@ def _one(spark, text, exprs):
 
 
 def test_log_time_and_date_parts(spark):
-    row = _one(spark, "[28/Feb/2020:15:37:38 +0800]",
+    row = _one(spark, "[07/Nov/2024:13:06:07 +0800]",
                lambda t: [*[c.alias(f"p{i}") for i, c in enumerate(date_parts(log_time(t)))]])
-    assert tuple(row) == ("2020", "02", "28")
+    assert tuple(row) == ("2024", "11", "07")
     # an instant just after midnight local time falls on the previous UTC day
-    row = _one(spark, "[01/Mar/2020:00:10:00 +0800]",
+    row = _one(spark, "[01/Jan/2025:00:10:00 +0800]",
                lambda t: [c.alias(f"p{i}") for i, c in enumerate(date_parts(log_time(t)))])
-    assert tuple(row) == ("2020", "02", "29")
-    for bad in ("[-]", "[31/Feb/2020:10:00:00 +0800]", "[28/Fév/2020:10:00:00 +0800]",
-                "2020-02-28T10:00:00Z"):
+    assert tuple(row) == ("2024", "12", "31")
+    for bad in ("[-]", "[31/Apr/2024:10:00:00 +0800]", "[07/Fév/2024:10:00:00 +0800]",
+                "2024-11-07T10:00:00Z"):
         assert _one(spark, bad, lambda t: [log_time(t).alias("x")]).x is None
 
 
 def test_url_parts(spark):
     cases = {
-        "http://example.com/index.html?id=78997": ("http://", "example.com", "/index.html",
-                                                    "id=78997"),
-        "http://example.com/index.html": ("http://", "example.com", "/index.html", ""),
-        "http://example.com": ("http://", "example.com", "", ""),
+        "http://shop.test/items/list?page=3": ("http://", "shop.test", "/items/list", "page=3"),
+        "http://shop.test/items/list": ("http://", "shop.test", "/items/list", ""),
+        "http://shop.test": ("http://", "shop.test", "", ""),
         "https://h.test:8080/a/b#frag?x=1&y=2": ("https://", "h.test:8080", "/a/b#frag", "x=1&y=2"),
         "https://h.test?q=1": ("https://", "h.test", "", "q=1"),
         "h.test/a/b?z": ("", "", "", "z"),
@@ -128,3 +127,17 @@ def test_point_line_with_time(spark):
     df = spark.createDataFrame([("h", 2, datetime(2026, 3, 2))], "h string, n long, t timestamp")
     line = df.select(point_line("m", "k", [F.col("h")], "count", F.col("n"), F.col("t"))).first()[0]
     assert line == "m,k=h count=2 1772409600000000000"
+
+
+def test_line_ends_are_not_part_of_numbers_or_addresses(spark):
+    row = _one(spark, "1.2.3.4\n", lambda t: [ipv4_to_long(t).alias("ip")])
+    assert row.ip is None
+    assert explode_tags(spark.createDataFrame([("a:3\n",)], "tags string"), []).isEmpty()
+    ranges = spark.createDataFrame([(0, 2**32 - 1, "all")], "range_start long, range_end long, region string")
+    region = register_parse_ip(spark, ranges, "region_of")
+    assert [r[0] for r in spark.createDataFrame([("1.2.3.4\n",), ("1.2.3.4",)], "t string")
+            .select(region("t")).collect()] == ["", "all"]
+
+
+def test_single_quoted_text_is_not_json(spark):
+    assert _one(spark, "{'hostname': 'h'}", lambda t: [parse_object(t, LOG_SCHEMA).alias("x")]).x is None

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import types as T
 
-from trafficlens.plans.orders import decode_changes, enrich_orders, parse_order_lines, \
+from trafficlens.plans.orders import CDC_ORDER_ENRICHMENT_SQL, decode_changes, enrich_orders, parse_order_lines, \
     sharded_order_state, split_tokens
 
 CDC_SCHEMA = T.StructType([
@@ -19,19 +22,17 @@ CDC_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Arrival sequence of the order-enrichment example: (kind, id, category, event ms, money).
-GOLDEN = [
-    ("cat", None, 1, 1000, None), ("cat", None, 2, 15000, None), ("cat", None, 4, 35000, None),
-    ("cat", None, 5, 45000, None), ("order", 6, 1, 2000, "55.55"), ("order", 7, 1, 4200, "11.55"),
-    ("order", 8, 2, 18000, "10.00"), ("order", 10, 3, 25100, "20.00"),
-    ("order", 9, 2, 19000, "10.00"), ("order", 11, 3, 35000, "50.00"),
-    ("order", 12, 4, 41000, "10.00"), ("order", 13, 4, 42000, "10.00"),
-    ("cat", None, 3, 22000, None), ("order", 14, 2, 15000, "20.00"),
-    ("order", 15, 4, 52000, "10.00"), ("order", 16, 4, 62000, "10.00"),
-    ("order", 17, 4, 82000, "10.00"), ("cat", None, 6, 55000, None),
-    ("cat", None, 7, 65000, None), ("cat", None, 8, 85000, None),
-    ("order", 18, 4, 92000, "10.00"),
-]
+def _arrivals(seed: int) -> list[tuple]:
+    """Made-up changes (kind, id, category, event ms, money): time moves on by about a second
+    a change, some changes are late, and categories 8 and 9 get their names near the end."""
+    rng, rows = random.Random(seed), []
+    for i in range(90):
+        ms = max(0, i * 1_100 + rng.choice([0, 0, 300, -900, -4_000, -25_000]))
+        if i % 9 == 4:
+            rows.append(("cat", None, rng.randint(1, 7 if i < 60 else 9), ms, None))
+        else:
+            rows.append(("order", 500 + i, rng.randint(1, 9), ms, f"{rng.randint(100, 9999) / 100:.2f}"))
+    return rows
 
 
 def _envelope(kind, oid, cat, ms, money):
@@ -51,28 +52,20 @@ def _records(spark, rows, extra=()):
     return spark.createDataFrame(out, CDC_SCHEMA)
 
 
-def test_golden_order_enrichment(spark):
+def test_order_enrichment_matches_reference_sql(spark):
     # malformed and foreign-table events are made up for the test and must be ignored
     noise = [(1, 0, datetime(2026, 3, 2, 0, 0, 30), '{"table": "order_info", "data": '),
              (1, 1, datetime(2026, 3, 2, 0, 0, 31), '{"table": "user", "data": {"id": 1}}')]
-    out = enrich_orders(decode_changes(_records(spark, GOLDEN, noise))).collect()
-    got = Counter((r.order_id, r.route, r.attempt, r.catagory_name) for r in out)
-    exp = Counter()
-    for o in ("6", "7"):
-        exp[(o, "window", 0, "c1")] += 1
-    exp[("8", "window", 0, "c2")] += 1
-    for o in ("9", "14"):
-        exp[(o, "late", 0, "c2")] += 1
-    retries = {"10": [None, None, "c3", "c3"], "11": [None, "c3", "c3", "c3"],
-               "12": ["c4"] * 4, "13": ["c4"] * 4, "15": ["c4"] * 3, "16": ["c4"] * 2}
-    for o, names in retries.items():
-        exp[(o, "window", 0, None)] += 1
-        for i, n in enumerate(names, start=1):
-            exp[(o, "retry", i, n)] += 1
-    assert sum(exp.values()) == 32
-    assert got == exp
-    money = {r.order_id: r.money for r in out}
-    assert money["6"] == Decimal("55.55")
+    routes = Counter()
+    for seed in (1, 2):
+        records = _records(spark, _arrivals(seed), noise)
+        got = Counter(tuple(r) for r in enrich_orders(decode_changes(records)).collect())
+        con = duckdb.connect()
+        con.register("cdc_records", pa.table(dict(zip(CDC_SCHEMA.names, zip(*records.collect())))))
+        assert got == Counter(con.execute(CDC_ORDER_ENRICHMENT_SQL).fetchall())
+        routes.update((r[6], r[5] is not None) for r in got)
+    assert routes["window", True] and routes["window", False] and routes["late", True]
+    assert routes["retry", True] and routes["retry", False]
 
 
 def test_order_lines_parse_and_shard(spark):
@@ -83,15 +76,18 @@ def test_order_lines_parse_and_shard(spark):
             (0, 4, datetime(2026, 3, 2, 0, 0, 4), "C,N/A,3"),
             (0, 5, datetime(2026, 3, 2, 0, 0, 5), "D,1.00"),
             (0, 6, datetime(2026, 3, 2, 0, 0, 6), "E,1.00,x"),
-            (0, 7, datetime(2026, 3, 2, 0, 0, 7), "F,-2.345,4")]
+            (0, 7, datetime(2026, 3, 2, 0, 0, 7), "F,-2.345,4"),
+            (0, 8, datetime(2026, 3, 2, 0, 0, 8), "G,1.00499999999999,2"),
+            (0, 9, datetime(2026, 3, 2, 0, 0, 9), "H,99999999999999999,2"),
+            (0, 10, datetime(2026, 3, 2, 0, 0, 10), "I,1.00,2\n")]
     df = spark.createDataFrame(rows, CDC_SCHEMA)
     got = {(r.target_table, r.order_id): (r.money, r.catagory)
            for r in sharded_order_state(parse_order_lines(df)).collect()}
     assert got == {("order1", "A"): (Decimal("3.00"), 1), ("order", "A"): (Decimal("2.50"), 7),
-                   ("order4", "F"): (Decimal("-2.35"), 4)}
+                   ("order4", "F"): (Decimal("-2.35"), 4), ("order2", "G"): (Decimal("1.00"), 2)}
 
 
 def test_split_tokens_drops_trailing_empties(spark):
-    df = spark.createDataFrame([("a,,b,,",), (",,",), ("x",)], "value string")
+    df = spark.createDataFrame([("a,,b,,",), (",,",), ("x",), ("a,,\n",)], "value string")
     got = [r[0] for r in df.select(split_tokens(df.value)).collect()]
-    assert got == [["a", "", "b"], [], ["x"]]
+    assert got == [["a", "", "b"], [], ["x"], ["a", "", "\n"]]

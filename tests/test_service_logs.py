@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from trafficlens.operators.text_match import keep_rows_containing_any
-from trafficlens.plans.service_logs import (alert_counts, daily_risk_words, decode_logs,
+from trafficlens.plans.service_logs import (ARCHIVE_COLUMNS, daily_risk_word_count, service_log_archive,
+                                            alert_counts, daily_risk_words, decode_logs,
                                             level_counts, split_side_output, with_batch)
 
 RECORDS = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
@@ -133,3 +134,18 @@ def test_alert_flag_same_inline_and_joined(spark):
     joined = {r.kafka_offset: r.is_alert for r in
               with_alert_flag(logs, words, max_inline=0).collect()}
     assert inline == joined == {0: True, 1: True, 2: False, 3: False}
+
+
+def test_archive_keeps_line_breaks_and_declared_types(spark, scratch_dir):
+    """Made-up messages: one over two lines, one with a numeric host, none with a thread."""
+    values = ['{"hostname": "h1",\n "loginfo": "x"}', '{"hostname": 17, "extra": {"pid": 4}}']
+    _records(spark, values).write.parquet(f"{scratch_dir}/log_records.parquet")
+    found = service_log_archive(spark, scratch_dir)
+    assert found.schema.simpleString() == ARCHIVE_COLUMNS.simpleString()
+    assert {(r.hostname, r.extra and tuple(r.extra)) for r in found.collect()} == {("h1", None), ("17", (4, None))}
+
+
+def test_daily_words_count_escaped_dates(spark, scratch_dir):
+    value = '{"time": "2026\\u002d03-02 01:00:00,000", "logtype": "WARN", "loginfo": "a b"}'
+    _records(spark, [value]).write.parquet(f"{scratch_dir}/log_records.parquet")
+    assert daily_risk_word_count(spark, scratch_dir, "2026-03-02").count() == 2

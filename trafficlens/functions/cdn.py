@@ -14,8 +14,8 @@ FIELDS = ["time", "access_ip", "proxy_ip", "response_time", "referer", "method",
           "http_code", "request_size", "response_size", "hit_cache", "user_agent", "file_type"]
 # Log timestamp layout; month names are English abbreviations.
 TIME_FORMAT = "'['d/MMM/yyyy:HH:mm:ss Z']'"
-UNSIGNED_INT = r"^\+?[0-9]+$"
-SIGNED_INT = r"^[+-]?[0-9]+$"
+UNSIGNED_INT = r"^\+?[0-9]+\z"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.broadcast import is_within
 
-# Exactly four dot-separated decimal octets, nothing else (no spaces).
-IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+# Exactly four dot-separated decimal octets, nothing else (no spaces, no line end).
+OCTETS = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})"
+IPV4_PATTERN = OCTETS + r"\z"
 
 
 def ipv4_to_long(text: Column) -> Column:
@@ -46,7 +47,7 @@ def register_parse_ip(spark: SparkSession, ranges: DataFrame, name: str = "parse
     @F.pandas_udf("string")
     def parse_ip(ip: pd.Series) -> pd.Series:
         starts, ends, regions = shipped.value
-        parts = ip.str.extract(IPV4_PATTERN)
+        parts = ip.str.extract(OCTETS + r"\Z")
         nums = parts.apply(pd.to_numeric, errors="coerce")
         ok = nums.notna().all(axis=1) & (nums <= 255).all(axis=1)
         value = (nums[0].fillna(0) * 16777216 + nums[1].fillna(0) * 65536

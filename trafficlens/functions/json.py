@@ -21,7 +21,8 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     single ``isNotNull`` filter.
     """
     parsed = F.from_json(text, with_corrupt_field(schema),
-                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                          "allowSingleQuotes": "false"})
     return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(),
                   F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
 

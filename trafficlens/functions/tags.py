@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal integer: optional sign, digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def tag_items(tags: Column) -> Column:

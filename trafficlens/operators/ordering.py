@@ -30,11 +30,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.session import materialize
+
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
 _BUCKET = "__arrival_bucket"
 _KEY = "__scan_key"
 _HOUR = "__arrival_hour"
+_SLICE, _HOT = "__arrival_slice", "__hot_slice"
 
 
 def _combine(kind: str, a: Column, b: Column) -> Column:
@@ -76,23 +79,23 @@ def running_aggregate(
 
     With ``hot_slice_rows``, a (key, slice) holding more rows than that (a
     burst) is split further by millisecond of ``time_col``: the hot slices
-    are found with one counting pass, proven few, broadcast, and their rows
-    get sub-buckets that still follow arrival order.
+    are found with one counting pass and joined to the rows, which get
+    sub-buckets that still follow arrival order.
     """
     keys = list(keys)
     grain_us = int(grain_seconds * 1_000_000)
-    sub = 1
+    source, sub = df, 1
     if bucket is None:
         bucket = F.expr(f"unix_micros(`{time_col}`) div {grain_us}")
         if hot_slice_rows is not None:
-            bucket, sub = _split_hot_slices(df, keys, bucket, time_col, grain_us,
-                                            hot_slice_rows)
+            source, bucket, sub = _split_hot_slices(df, keys, bucket, time_col, grain_us,
+                                                    hot_slice_rows)
     buckets_per_group *= sub
     # One struct key: NULL key values compare equal inside a struct, so grouping,
     # windows and joins all hash the same column and the joins reuse the
     # partitioning of the windows instead of re-shuffling the rows.
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    rows = df.withColumns({_KEY: key, _BUCKET: bucket})
+    rows = source.withColumns({_KEY: key, _BUCKET: bucket})
     part = [_KEY, _BUCKET]
 
     # (2) running value within the (key, bucket) group
@@ -144,22 +147,22 @@ def running_aggregate(
 
 
 def _split_hot_slices(df: DataFrame, keys: list[str], slice_col: Column, time_col: str,
-                      grain_us: int, max_rows: int) -> tuple[Column, int]:
-    """Bucket expression that splits (key, slice) groups above ``max_rows`` rows by
-    millisecond; buckets are ``slice * per_slice + sub``, so their order is kept."""
-    from trafficlens.operators.broadcast import is_within
+                      grain_us: int, max_rows: int) -> tuple[DataFrame, Column, int]:
+    """The rows and a bucket expression that splits (key, slice) groups above ``max_rows``
+    rows by millisecond; buckets are ``slice * per_slice + sub``, so their order is kept.
+
+    The hot slices are written first: Spark then knows their size and joins them
+    without a shuffle of the rows unless there are very many.
+    """
     per_slice = max(grain_us // 1000, 1)
-    key_text = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
-    tag = F.concat(key_text, F.lit("|"), slice_col.cast("string"))
-    counts = df.groupBy(tag.alias("__tag")).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > max_rows).select("__tag")
-    if not is_within(hot, 100_000):
-        raise ValueError("too many hot arrival slices; lower grain_seconds")
-    hot_tags = [r["__tag"] for r in hot.collect()]
-    if not hot_tags:
-        return slice_col * per_slice, per_slice
+    tag = F.struct(*[F.col(k) for k in keys], slice_col.alias(_BUCKET))
+    hot = materialize(df.groupBy(tag.alias(_SLICE)).agg(F.count(F.lit(1)).alias("__n"))
+                      .where(F.col("__n") > max_rows).select(_SLICE, F.lit(True).alias(_HOT)), "hot_slices")
+    if hot.isEmpty():
+        return df, slice_col * per_slice, per_slice
+    rows = df.withColumn(_SLICE, tag).join(hot, _SLICE, "left")
     ms = F.expr(f"(unix_micros(`{time_col}`) div 1000) % {per_slice}")
-    return slice_col * per_slice + F.when(tag.isin(hot_tags), ms).otherwise(0), per_slice
+    return rows, slice_col * per_slice + F.when(F.col(_HOT), ms).otherwise(0), per_slice
 
 
 def running_count(df: DataFrame, out: str, *, keys: Sequence[str] = (),

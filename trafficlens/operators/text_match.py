@@ -7,12 +7,11 @@ arrived"). ``%``, ``_`` and quotes are ordinary characters.
 
 * A keyword table proven small (row bound checked) is broadcast and matched
   with a nested-loop semi-join: one pass over the text rows, no shuffle.
-* A larger table is matched exactly through an n-gram index: every keyword of
-  at least ``gram`` characters is keyed by its first ``gram`` characters, each
-  text is exploded into its distinct n-grams, and the equi-join on the n-gram
-  yields candidates that are then verified with ``contains``. Keywords shorter
-  than ``gram`` form a table of bounded size (at most ``max_short_rows``,
-  checked) that is broadcast.
+* A larger table is matched exactly through an index of text pieces: every
+  keyword is keyed by its first ``gram`` characters, or by itself if it is
+  shorter. Each text is exploded into its distinct pieces of one to ``gram``
+  characters; the equi-join on the piece yields candidates that are then
+  verified with ``contains``.
 """
 
 from __future__ import annotations
@@ -22,15 +21,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.operators.broadcast import broadcast_if_small, is_within
+from trafficlens.operators.broadcast import broadcast_if_small
 
 Condition = Callable[[], Column]
 
 
+def _by_piece(rows: DataFrame, text_col: str, keywords: DataFrame, word_col: str, gram: int) -> DataFrame:
+    """Candidate pairs: rows and keywords that share the keyword's first characters."""
+    text = F.col(text_col)
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+
+    def pieces_of(size: int) -> Column:
+        return F.transform(starts, lambda i: F.substring(text, i, size))
+
+    pieces = F.flatten(F.array(*[pieces_of(size) for size in range(1, gram + 1)]))
+    return (rows.withColumn("__piece", F.explode(F.array_distinct(pieces)))
+            .join(keywords.withColumn("__piece", F.substring(word_col, 1, gram)), on="__piece").drop("__piece"))
+
+
 def keep_rows_containing_any(
     rows: DataFrame, text_col: str, keywords: DataFrame, word_col: str, *,
     row_key: Sequence[str], extra: Condition | None = None,
-    max_broadcast_rows: int = 100_000, gram: int = 3, max_short_rows: int = 1_000_000,
+    max_broadcast_rows: int = 1_000, gram: int = 3,
 ) -> DataFrame:
     """Rows of ``rows`` whose ``text_col`` contains some keyword.
 
@@ -45,27 +57,13 @@ def keep_rows_containing_any(
     small, proven = broadcast_if_small(keywords, max_broadcast_rows)
     if proven:
         return rows.join(small, on=cond(), how="left_semi")
-
-    short = keywords.where(F.length(word_col) < gram)
-    if not is_within(short, max_short_rows):
-        raise ValueError("too many distinct keywords shorter than the n-gram length")
-    hit_short = rows.join(F.broadcast(short), on=cond(), how="left_semi")
-
-    long_words = keywords.where(F.length(word_col) >= gram).withColumn(
-        "__gram", F.substring(word_col, 1, gram))
-    text = F.col(text_col)
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - gram + 1, F.lit(1)))
-    grams = rows.withColumn("__gram", F.explode(F.array_distinct(
-        F.transform(starts, lambda i: F.substring(text, i, gram)))))
-    matched = (grams.join(long_words, on="__gram").where(cond())
+    matched = (_by_piece(rows, text_col, keywords, word_col, gram).where(cond())
                .select(*row_key).distinct())
-    hit_long = rows.join(matched, on=list(row_key), how="left_semi")
-    return hit_short.unionByName(hit_long).dropDuplicates(list(row_key))
+    return rows.join(matched, on=list(row_key), how="left_semi").dropDuplicates(list(row_key))
 
 
 def match_pairs(rows: DataFrame, text_col: str, keywords: DataFrame, word_col: str, *,
-                max_broadcast_rows: int = 100_000, gram: int = 3,
-                max_short_rows: int = 1_000_000) -> DataFrame:
+                max_broadcast_rows: int = 1_000, gram: int = 3) -> DataFrame:
     """One row per (text row, distinct keyword it contains): ``rows`` columns plus
     ``word_col``. Same two paths as ``keep_rows_containing_any``."""
     words = keywords.select(word_col).distinct()
@@ -73,15 +71,4 @@ def match_pairs(rows: DataFrame, text_col: str, keywords: DataFrame, word_col: s
     small, proven = broadcast_if_small(words, max_broadcast_rows)
     if proven:
         return rows.join(small, on=cond, how="inner")
-    short = words.where(F.length(word_col) < gram)
-    if not is_within(short, max_short_rows):
-        raise ValueError("too many distinct keywords shorter than the n-gram length")
-    hit_short = rows.join(F.broadcast(short), on=cond, how="inner")
-    long_words = words.where(F.length(word_col) >= gram).withColumn(
-        "__gram", F.substring(word_col, 1, gram))
-    text = F.col(text_col)
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - gram + 1, F.lit(1)))
-    grams = rows.withColumn("__gram", F.explode(F.array_distinct(
-        F.transform(starts, lambda i: F.substring(text, i, gram)))))
-    hit_long = grams.join(long_words, on="__gram").where(cond).drop("__gram")
-    return hit_short.unionByName(hit_long)
+    return _by_piece(rows, text_col, words, word_col, gram).where(cond)

@@ -17,15 +17,20 @@ DICTIONARY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), False) for c
 
 def register_tables(spark: SparkSession, data_dir: str, db: str,
                     tables: list[str] | None = None) -> None:
-    """Register each ``<data_dir>/<name>.parquet`` as external table ``db.name``."""
+    """Register each ``<data_dir>/<name>.parquet`` as external table ``db.name``.
+
+    An entry of that name is replaced, so that its columns are those of the files
+    it now names; the files of an external table stay. A table that holds its own
+    data is an error, because dropping it would delete the data.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     for name in tables or INPUT_TABLES:
         location = f"{data_dir.rstrip('/')}/{name}.parquet"
         if spark.catalog.tableExists(f"`{db}`.`{name}`"):
-            spark.sql(f"ALTER TABLE `{db}`.`{name}` SET LOCATION '{location}'")
-            spark.catalog.refreshTable(f"`{db}`.`{name}`")
-        else:
-            spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{location}'")
+            if spark.catalog.getTable(f"`{db}`.`{name}`").tableType != "EXTERNAL":
+                raise ValueError(f"{db}.{name} holds its own data and is not replaced")
+            spark.sql(f"DROP TABLE `{db}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{location}'")
 
 
 def data_dictionary(spark: SparkSession, db: str) -> DataFrame:

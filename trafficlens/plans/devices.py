@@ -129,7 +129,10 @@ def from_cells(cells: DataFrame, family: str = FAMILY, fields: list[str] | None
 def device_wide_column_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device history written as wide-column cells and scanned back."""
     path = f"{run_folder(spark, 'device_wide_column')}/cells"
-    write_cells(to_cells(read_table(spark, data_dir, "device_history")), path)
+    # one row per device, so that its cells never come from different rows
+    history = (read_table(spark, data_dir, "device_history").groupBy("device_id")
+               .agg(F.max(F.struct(*CELL_FIELDS)).alias("row")).select("device_id", "row.*"))
+    write_cells(to_cells(history), path)
     return from_cells(scan_family(spark, path, FAMILY, CELL_FIELDS))
 
 

@@ -178,27 +178,27 @@ def cdc_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- sharded order upserts ---------------------------------------------------
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_order_lines(records: DataFrame) -> DataFrame:
     """``order_id,money,category`` lines; malformed lines are dropped.
 
     Money is a plain decimal (no spaces or grouping) rounded half-up to two
-    places; the category is an integer. Extra fields are ignored.
+    places, and dropped if it has over 16 digits before the point; the category is an integer. Extra fields are ignored.
     """
     f = F.split(F.col("value"), ",", -1)
     money_txt, cat_txt = F.get(f, 1), F.get(f, 2)
     parsed = records.select(
         *KAFKA_COLS, F.get(f, 0).alias("order_id"),
-        F.when(money_txt.rlike(DECIMAL_PATTERN), money_txt.try_cast("decimal(38,10)"))
+        F.when(money_txt.rlike(DECIMAL_PATTERN), money_txt.try_cast("decimal(18,2)"))
          .alias("__money"),
         F.when(cat_txt.rlike(INTEGER_PATTERN), cat_txt.try_cast("int")).alias("catagory"),
         F.size(f).alias("__n"))
     ok = (F.col("__n") >= 3) & F.col("__money").isNotNull() & F.col("catagory").isNotNull()
     return parsed.where(ok).select(
-        *KAFKA_COLS, "order_id", F.round("__money", 2).cast("decimal(18,2)").alias("money"),
+        *KAFKA_COLS, "order_id", F.col("__money").alias("money"),
         "catagory")
 
 
@@ -238,7 +238,7 @@ def run_order_category_sharding(spark: SparkSession, data_dir: str, connect,
 
 def split_tokens(value) -> F.Column:
     """Comma tokens with trailing empty tokens dropped (inner empty tokens kept)."""
-    stripped = F.regexp_replace(value, ",+$", "")
+    stripped = F.regexp_replace(value, r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1))
 

@@ -8,7 +8,7 @@ and ``loginfo``. Values that are not JSON objects are dropped everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,13 +186,11 @@ def daily_risk_words(logs: DataFrame, dt: str) -> DataFrame:
 def daily_risk_word_count(spark: SparkSession, data_dir: str, dt: str = "2026-03-02") -> DataFrame:
     """Word counts of the non-INFO service logs of day ``dt``.
 
-    A record of that day has the date text inside its raw value, so records
-    without it are dropped before any JSON is decoded; the exact day test on
-    the decoded time follows. (A day-partitioned archive is read with
-    ``risk_words_for_day``, which scans only that day's folder.)
+    The day is tested on the decoded time, since JSON may write a date with
+    escapes. A day-partitioned archive is read with ``risk_words_for_day``,
+    which scans only that day's folder.
     """
-    records = read_table(spark, data_dir, "log_records").where(F.col("value").contains(dt))
-    return daily_risk_words(decode_logs(records), dt)
+    return daily_risk_words(decode_logs(read_table(spark, data_dir, "log_records")), dt)
 
 
 def run_daily_risk_word_count(spark: SparkSession, data_dir: str, dt: str, connect,
@@ -249,7 +247,9 @@ def archive_logs(spark: SparkSession, records: DataFrame, out_dir: str, stage_di
     the same contents; by default an existing target is an error and nothing
     is removed.
     """
-    objects = records.where(parse_object(F.col("value"), LOG_SCHEMA).isNotNull()).select("value")
+    # a line break can only stand between the parts of an object, where a space means the same
+    objects = (records.where(parse_object(F.col("value"), LOG_SCHEMA).isNotNull())
+               .select(F.regexp_replace("value", r"[\r\n]", " ").alias("value")))
     objects.write.text(stage_dir)
     inferred = spark.read.option("mode", "DROPMALFORMED").json(stage_dir)
     inferred.write.mode(mode).orc(out_dir)
@@ -273,11 +273,19 @@ def risk_words_for_day(spark: SparkSession, archive_dir: str, dt: str) -> DataFr
 
 
 def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The archive read back, known columns first; absent ones are NULL."""
+    """The archive read back with the declared columns and types; absent ones are NULL."""
     df = spark.read.orc(out_dir)
-    cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in ARCHIVE_COLUMNS.fields]
-    return df.select(*cols)
+
+    def declared(have: T.StructType, want: T.StructField, at: Column) -> Column:
+        if want.name not in have.names:
+            return F.lit(None).cast(want.dataType).alias(want.name)
+        kind = have[want.name].dataType
+        if isinstance(want.dataType, T.StructType) and isinstance(kind, T.StructType):
+            parts = F.struct(*[declared(kind, f, at[f.name]) for f in want.dataType.fields])
+            return F.when(at.isNotNull(), parts).alias(want.name)
+        return at.cast(want.dataType).alias(want.name)
+
+    return df.select(*[declared(df.schema, f, F.col(f"`{f.name}`")) for f in ARCHIVE_COLUMNS.fields])
 
 
 def service_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:

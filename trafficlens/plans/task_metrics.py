@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions.json import parse_object
-from trafficlens.sinks.relational import upsert_rows
+from trafficlens.sinks.relational import append_rows
 from trafficlens.sources.tables import read_table
 
 MIB = 1048576
@@ -91,13 +91,13 @@ def task_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_task_metrics(rows: DataFrame, connect, table: str = "task_log") -> None:
-    """Write metric rows to a relational log table.
+    """Append every metric row to a relational log table.
 
-    Rows are written keyed by (app_id, task_id, log_type), so a task retried
-    after a lost executor, or a re-run over the same logs, rewrites its rows
-    instead of appending copies.
+    Logs without an application start have no id to tell their tasks apart, so
+    no key is assumed. Each partition is one transaction; running the export
+    again appends the rows again.
     """
-    upsert_rows(rows, connect, table, ["app_id", "task_id", "log_type"])
+    append_rows(rows, connect, table)
 
 
 TASK_METRICS_EXPORT_SQL = """

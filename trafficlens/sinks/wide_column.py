@@ -27,7 +27,7 @@ def scan_family(spark: SparkSession, path: str, family: str, qualifiers: list[st
 
 
 def put_cells(cells: DataFrame, client_factory: Callable[[], object], batch_size: int = 500) -> None:
-    """Send one put per row key to a live store.
+    """Send one put per row key and family to a live store.
 
     ``client_factory()`` runs on each executor and returns an object with
     ``put(row_key, family, {qualifier: value})`` and ``close()``; rows of one
@@ -38,7 +38,7 @@ def put_cells(cells: DataFrame, client_factory: Callable[[], object], batch_size
         try:
             current, family, values = None, None, {}
             for r in rows:
-                if r.row_key != current and current is not None:
+                if (r.row_key, r.family) != (current, family) and current is not None:
                     client.put(current, family, values)
                     values = {}
                 current, family = r.row_key, r.family

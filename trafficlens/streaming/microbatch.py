@@ -23,13 +23,14 @@ BatchSink = Callable[[DataFrame, int], None]
 
 
 class RefreshingTable:
-    """A small table re-read when the cached copy is older than ``max_age_s``.
+    """A small table re-read when the cached copy is older than ``max_age_s``,
+    by default in every micro-batch of a few seconds.
 
     Loaded on the driver between batches; the rows are then joined (and
     broadcast when small) inside the batch's plan.
     """
 
-    def __init__(self, load: Callable[[], DataFrame], max_age_s: float = 6.0):
+    def __init__(self, load: Callable[[], DataFrame], max_age_s: float = 1.0):
         self._load, self._max_age, self._df, self._at = load, max_age_s, None, 0.0
 
     def get(self) -> DataFrame:
