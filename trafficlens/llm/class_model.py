@@ -273,4 +273,5 @@ def class_model_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document under a class bigram model of six sevenths of them."""
     held_out = is_held_out("doc_id", 7)
     scores = class_model_scores(spark.read.parquet(f"{data_dir}/documents.parquet"), learn=~held_out)
-    return scores.withColumn("held_out", ~F.col("learn")).drop("learn")
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "perplexity")

@@ -124,4 +124,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     mix = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return mix.withColumn("taken", F.col("size") * F.col("repeats"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))

@@ -139,4 +139,5 @@ def kd_shards(docs: DataFrame, shards: int = 24, axes: dict[str, Column] | None
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     placed = kd_shards(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
