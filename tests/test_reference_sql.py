@@ -10,8 +10,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from trafficlens.plans import (cdn, devices, enrichment, orders, service_logs, task_metrics,
-                               traffic_reports, traffic_running, traffic_windows)
+from trafficlens.plans import (cdn, devices, enrichment, order_reports, orders, service_logs,
+                               service_quality, task_metrics, traffic_reports, traffic_running,
+                               traffic_windows, visits)
 
 TABLES = ["access_events", "cdn_lines", "log_records", "cdc_records", "order_records",
           "device_history", "device_views", "event_log_lines", "ip_ranges", "alert_words",
@@ -29,6 +30,7 @@ CASES = {
                                service_logs.RISK_WORD_STREAM_SPLIT_SQL),
     "service_log_archive": (service_logs.service_log_archive, service_logs.SERVICE_LOG_ARCHIVE_SQL),
     "cdn_access_etl": (cdn.cdn_access_etl, cdn.CDN_ACCESS_ETL_SQL),
+    "cdn_access_etl_by_day": (cdn.cdn_access_etl_by_day, cdn.CDN_ACCESS_ETL_BY_DAY_SQL),
     "cdn_daily_traffic_by_province": (cdn.cdn_daily_traffic_by_province,
                                       cdn.CDN_DAILY_TRAFFIC_BY_PROVINCE_SQL),
     "cdc_order_enrichment": (orders.cdc_order_enrichment, orders.CDC_ORDER_ENRICHMENT_SQL),
@@ -50,7 +52,7 @@ CASES = {
     "tag_pairs_inner": (enrichment.tag_pairs_inner, enrichment.TAG_PAIRS_INNER_SQL),
     "tag_pairs_outer": (enrichment.tag_pairs_outer, enrichment.TAG_PAIRS_OUTER_SQL),
 }
-for _mod in (traffic_windows, traffic_running, traffic_reports):
+for _mod in (traffic_windows, traffic_running, traffic_reports, visits, order_reports, service_quality):
     for _name in dir(_mod):
         if _name.endswith("_SQL") and _name != "DOMAIN_TRAFFIC_TUMBLE_SPARK_SQL" \
                 and not _name.startswith("_"):

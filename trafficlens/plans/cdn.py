@@ -8,13 +8,14 @@ prefix-bucket range join against the IP range table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.cdn import (FIELDS, dash_as_zero_int, date_parts, int_or_zero,
                                        log_time, region_parts, split_fields, url_parts)
 from trafficlens.functions.ip import ipv4_to_long
 from trafficlens.operators.range_join import lookup_ranges
+from trafficlens.session import run_folder
 from trafficlens.sinks.text import write_tsv
 from trafficlens.sources.tables import read_table
 
@@ -61,11 +62,31 @@ def run_cdn_access_etl(spark: SparkSession, data_dir: str, out_dir: str) -> None
     write_tsv(cdn_access_etl(spark, data_dir), out_dir)
 
 
+def enriched_day() -> Column:
+    """UTC date of an enriched record."""
+    return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """Enriched records written by day; a filter on ``dt`` reads only that day's folder."""
+    stored = spark.read.text(path, lineSep="\n")
+    if "dt" not in stored.columns:  # nothing was written
+        stored = stored.withColumn("dt", F.lit(None).cast("date"))
+    fields = F.split("value", "\t", -1)
+    return stored.select(*[fields[i].cast("int" if name == "response_time" else "string").alias(name)
+                           for i, name in enumerate(ENRICHED_COLUMNS)], "dt")
+
+
+def cdn_access_etl_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the enriched records as tab-separated text in one folder a day, and read them back."""
+    path = run_folder(spark, "cdn_access_by_day")
+    write_tsv(cdn_access_etl(spark, data_dir).withColumn("dt", enriched_day()), path, folders_by=("dt",))
+    return read_days(spark, path)
+
+
 def daily_traffic_by_province(enriched: DataFrame) -> DataFrame:
     """Requests and delivered bytes per (day, province, domain)."""
-    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
-                      F.col("day").cast("int"))
-    return enriched.groupBy(day.alias("day"), "province", "domain").agg(
+    return enriched.groupBy(enriched_day().alias("day"), "province", "domain").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(int_or_zero(F.col("response_size"))).alias("bytes"))
 
@@ -76,7 +97,7 @@ def cdn_daily_traffic_by_province(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
-_PARSED_SQL = """
+PARSED_LINES_SQL = """
   SELECT f[2] AS access_ip, f[3] AS proxy_ip,
          CAST(replace(f[4], '-', '0') AS INTEGER) AS response_time, f[5] AS referer,
          f[6] AS method, f[7] AS url, f[8] AS http_code, f[9] AS request_size,
@@ -98,7 +119,7 @@ _IP_NUM = (
 
 CDN_ACCESS_ETL_SQL = f"""
 WITH p AS (SELECT *, {_IP_NUM} AS ip, position('://' IN url) AS sp,
-                  CAST(timezone('UTC', ts) AS DATE) AS d FROM ({_PARSED_SQL})),
+                  CAST(timezone('UTC', ts) AS DATE) AS d FROM ({PARSED_LINES_SQL})),
 u AS (SELECT *, CASE WHEN sp > 0 THEN substr(url, sp + 3) END AS rest FROM p),
 v AS (SELECT *, regexp_extract(rest, '^([^/?]*)', 1) AS dom FROM u),
 r AS (SELECT v.*, string_split(g.region, '|') AS reg FROM v
@@ -118,6 +139,11 @@ SELECT access_ip, proxy_ip, response_time, referer, method, http_code, request_s
 FROM r
 """
 
+CDN_ACCESS_ETL_BY_DAY_SQL = f"""
+SELECT *, make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER)) AS dt
+FROM ({CDN_ACCESS_ETL_SQL})
+"""
+
 CDN_DAILY_TRAFFIC_BY_PROVINCE_SQL = f"""
 SELECT make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER)) AS day,
        province, domain, count(*) AS requests,
