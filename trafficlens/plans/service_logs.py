@@ -70,6 +70,14 @@ def active_alert_words(words: DataFrame) -> DataFrame:
                  .select(F.col("word").alias("alert_word"), F.col("added_at").alias("alert_added_at")))
 
 
+def inline_rules(active: DataFrame, max_rows: int) -> Column | None:
+    """Keywords and their times as one array literal ``w, at``; None if there are more than ``max_rows``."""
+    if not is_within(active, max_rows):
+        return None
+    rules = [F.struct(F.lit(r.alert_word).alias("w"), F.lit(r.alert_added_at).alias("at")) for r in active.collect()]
+    return F.array(*rules).cast("array<struct<w:string,at:timestamp>>")
+
+
 def with_alert_flag(logs: DataFrame, words: DataFrame, max_inline: int = 1_000) -> DataFrame:
     """Add ``is_alert``: loginfo holds a keyword that was active at the record's batch.
 
@@ -78,13 +86,9 @@ def with_alert_flag(logs: DataFrame, words: DataFrame, max_inline: int = 1_000)
     a larger one is matched with ``keep_rows_containing_any`` and joined back.
     """
     active = active_alert_words(words)
-    if is_within(active, max_inline):
-        rules = [F.struct(F.lit(r.alert_word).alias("w"), F.lit(r.alert_added_at).alias("at"))
-                 for r in active.collect()]
-        if not rules:
-            return logs.withColumn("is_alert", F.lit(False))
-        hit = F.exists(F.array(*rules), lambda k: (k["at"] <= F.col("batch_start"))
-                       & F.col("loginfo").contains(k["w"]))
+    rules = inline_rules(active, max_inline)
+    if rules is not None:
+        hit = F.exists(rules, lambda k: (k["at"] <= F.col("batch_start")) & F.col("loginfo").contains(k["w"]))
         return logs.withColumn("is_alert", F.coalesce(hit, F.lit(False)))
     key = ["kafka_partition", "kafka_offset"]
     hits = keep_rows_containing_any(
@@ -95,6 +99,25 @@ def with_alert_flag(logs: DataFrame, words: DataFrame, max_inline: int = 1_000)
         "is_alert", F.coalesce(F.col("is_alert"), F.lit(False)))
 
 
+def alert_feed(logs: DataFrame, words: DataFrame, max_inline: int = 1_000) -> DataFrame:
+    """Logs whose loginfo holds a keyword that was active when they arrived, with those keywords.
+
+    ``words`` lists each keyword's text once, ascending by code point. As in
+    ``with_alert_flag``, a short keyword table becomes part of the expression
+    and a longer one is matched by its words' first characters.
+    """
+    columns = [*KAFKA_COLS, "hostname", "servicename", "logtype", "loginfo"]
+    logs = logs.select(*columns).where(F.col("loginfo").isNotNull())
+    active = active_alert_words(words).groupBy("alert_word").agg(F.min("alert_added_at").alias("alert_added_at"))
+    rules = inline_rules(active, max_inline)
+    if rules is not None:
+        hits = F.filter(rules, lambda k: (k["at"] <= F.col("kafka_ts")) & F.col("loginfo").contains(k["w"]))
+        return logs.withColumn("words", F.array_sort(F.transform(hits, lambda k: k["w"]))).where(F.size("words") > 0)
+    pairs = match_pairs(logs, "loginfo", active, "alert_word", max_broadcast_rows=max_inline)
+    return (pairs.join(active, "alert_word").where(F.col("alert_added_at") <= F.col("kafka_ts"))
+            .groupBy(*columns).agg(F.array_sort(F.collect_set("alert_word")).alias("words")))
+
+
 def level_and_alert_counts(logs: DataFrame, level: str = ALERT_LEVEL) -> DataFrame:
     """Level counts plus one ``level`` row per (batch, host, service) with keyword hits.
 

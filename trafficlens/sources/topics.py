@@ -48,11 +48,12 @@ def next_offsets(batch: DataFrame, topic_group: str) -> DataFrame:
 def unread(records: DataFrame, ledger: DataFrame, topic_group: str) -> DataFrame:
     """Records at or after each partition's stored next offset (all when none stored).
 
-    The ledger holds one row per topic partition, so it is broadcast when that
-    bound is confirmed.
+    ``records`` may be a stream: a job that lost its checkpoint starts from the
+    ledger this way. The ledger may keep every offset ever stored; the largest
+    of each partition counts.
     """
-    stored = ledger.where(F.col("topic_group") == topic_group).select(
-        F.col("partition").alias("kafka_partition"), "next_offset")
+    stored = (ledger.where(F.col("topic_group") == topic_group).groupBy(F.col("partition").alias("kafka_partition"))
+              .agg(F.max("next_offset").alias("next_offset")))
     side, _ = broadcast_if_small(stored, 1_000_000)
     joined = records.join(side, on="kafka_partition", how="left")
     return joined.where(F.col("kafka_offset") >= F.coalesce(F.col("next_offset"), F.lit(0))) \

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.plans.orders import batch_token_counts, parse_order_lines, sharded_order_state
-from trafficlens.plans.service_logs import (decode_logs, level_and_alert_counts, level_counts,
+from trafficlens.plans.service_logs import (alert_feed, decode_logs, level_and_alert_counts, level_counts,
                                             with_alert_flag, with_batch, with_point_line)
 from trafficlens.sources.topics import next_offsets
 
@@ -73,6 +73,25 @@ def keyword_alert_job(records: DataFrame, rules: RefreshingTable, write_points:
     return run
 
 
+def alert_feed_job(rules: RefreshingTable, write_rows: BatchSink, save_offsets: BatchSink,
+                   topic_group: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function: logs with alert words → rows → offsets.
+
+    A stop between the two writes makes the next start deliver the batch again, so
+    ``write_rows`` should replace rows by their partition and offset.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if _is_empty(batch):
+            return
+        batch = batch.persist()
+        try:
+            write_rows(alert_feed(decode_logs(batch), rules.get()), batch_id)
+            save_offsets(next_offsets(batch, topic_group), batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def level_metrics_job(write_points: BatchSink) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch's level counts as points."""
     def run(batch: DataFrame, batch_id: int) -> None:
