@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from trafficlens.functions.ip import ipv4_to_long
+from trafficlens.operators.async_lookup import resolve_keys
 from trafficlens.operators.range_join import lookup_ranges
 from trafficlens.plans.enrichment import (current_owners, geocode_answers, owner_versions,
                                           with_geocode, with_owner, with_owner_as_of)
@@ -79,3 +81,17 @@ def test_range_join_matches_brute_force(spark):
         assert got[ip] == exp, ip
     plan = lookup_ranges(pts, "n", rdf, ["region"])._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "HashJoin" in plan
+
+
+def test_hanging_calls_do_not_hold_up_others(spark):
+    def service():
+        def answer(key):
+            if key.startswith("slow"):
+                time.sleep(4)
+            return key.upper()
+        return answer
+
+    keys = [f"slow{i}" for i in range(10)] + [f"key{i}" for i in range(30)]
+    found = resolve_keys(spark.createDataFrame([(k,) for k in keys], "k string").coalesce(1), ["k"], service,
+                         timeout_s=0.5).collect()
+    assert {r.k: r.response for r in found} == {k: None if k.startswith("slow") else k.upper() for k in keys}

@@ -76,8 +76,8 @@ def test_ipv4_validation_and_parse_ip(spark):
                                    "range_start long, range_end long, region string")
     register_parse_ip(spark, ranges, name="parseIpTest")
     df.createOrReplaceTempView("ips_for_test")
-    out = [r.loc for r in spark.sql("SELECT parseIpTest(ip) AS loc FROM ips_for_test").collect()]
-    assert out == ["", "Z", "", "", "", "", "", "", "", "", "A|0|p|c|o", ""]
+    out = {r.ip: r.loc for r in spark.sql("SELECT ip, parseIpTest(ip) AS loc FROM ips_for_test").collect()}
+    assert out == dict.fromkeys(ips, "") | {"0.0.0.0": "Z", "10.0.0.5": "A|0|p|c|o"}
 
 
 def test_tag_pairs_inner_and_outer(spark):
@@ -135,8 +135,8 @@ def test_line_ends_are_not_part_of_numbers_or_addresses(spark):
     assert explode_tags(spark.createDataFrame([("a:3\n",)], "tags string"), []).isEmpty()
     ranges = spark.createDataFrame([(0, 2**32 - 1, "all")], "range_start long, range_end long, region string")
     region = register_parse_ip(spark, ranges, "region_of")
-    assert [r[0] for r in spark.createDataFrame([("1.2.3.4\n",), ("1.2.3.4",)], "t string")
-            .select(region("t")).collect()] == ["", "all"]
+    found = spark.createDataFrame([("1.2.3.4\n",), ("1.2.3.4",)], "t string").select("t", region("t")).collect()
+    assert dict(found) == {"1.2.3.4\n": "", "1.2.3.4": "all"}
 
 
 def test_single_quoted_text_is_not_json(spark):

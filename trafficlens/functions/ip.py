@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.operators.broadcast import is_within
-
 # Exactly four dot-separated decimal octets, nothing else (no spaces, no line end).
-OCTETS = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})"
-IPV4_PATTERN = OCTETS + r"\z"
+IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def ipv4_to_long(text: Column) -> Column:
@@ -24,41 +22,32 @@ def ipv4_to_long(text: Column) -> Column:
     return F.when(valid, value)
 
 
-def register_parse_ip(spark: SparkSession, ranges: DataFrame, name: str = "parseIp",
-                      max_ranges: int = 5_000_000):
+#: The number of address ``ip``, as ``ipv4_to_long`` gives it.
+IPV4_NUMBER_SQL = r"""
+CASE WHEN ip RLIKE r'^([0-9]{1,3}\.){3}[0-9]{1,3}\z' AND forall(split(ip, r'\.'), part -> CAST(part AS INT) <= 255)
+     THEN aggregate(split(ip, r'\.'), 0L, (number, part) -> number * 256 + CAST(part AS BIGINT)) END"""
+
+
+def register_parse_ip(spark: SparkSession, ranges: DataFrame, name: str = "parseIp") -> Callable[[str], Column]:
     """Register ``name(ip_text) -> region text`` for SQL; '' when no range holds it.
 
     The range table (``range_start, range_end, region``; inclusive, never
-    overlapping) is checked to be within ``max_ranges`` rows, sorted, and
-    shipped to the executors once as a broadcast variable; each Arrow batch
-    is then resolved with a vectorised binary search. For pipelines over a
-    whole table prefer ``operators.range_join.lookup_ranges``, which stays in
-    the JVM.
+    overlapping) is grouped by the first 16 bits of the addresses, in the view
+    ``<name>_ranges``. Spark turns each call into a left join on those bits, so
+    neither table has to fit into memory. Returns the function for use on columns.
     """
-    if not is_within(ranges, max_ranges):
-        raise ValueError(f"range table exceeds {max_ranges} rows; use a range join")
-    pdf = ranges.select("range_start", "range_end", "region").toPandas()
-    pdf = pdf.sort_values("range_start", kind="stable")
-    shipped = spark.sparkContext.broadcast((
-        pdf["range_start"].to_numpy(dtype=np.int64),
-        pdf["range_end"].to_numpy(dtype=np.int64),
-        pdf["region"].to_numpy(dtype=object)))
-
-    @F.pandas_udf("string")
-    def parse_ip(ip: pd.Series) -> pd.Series:
-        starts, ends, regions = shipped.value
-        parts = ip.str.extract(OCTETS + r"\Z")
-        nums = parts.apply(pd.to_numeric, errors="coerce")
-        ok = nums.notna().all(axis=1) & (nums <= 255).all(axis=1)
-        value = (nums[0].fillna(0) * 16777216 + nums[1].fillna(0) * 65536
-                 + nums[2].fillna(0) * 256 + nums[3].fillna(0)).astype(np.int64).to_numpy()
-        idx = np.searchsorted(starts, value, side="right") - 1
-        safe = np.clip(idx, 0, max(len(starts) - 1, 0))
-        hit = ok.to_numpy() & (idx >= 0) & (len(starts) > 0)
-        if len(starts):
-            hit &= value <= ends[safe]
-        out = np.where(hit, regions[safe] if len(starts) else "", "")
-        return pd.Series(out, index=ip.index, dtype=object)
-
-    spark.udf.register(name, parse_ip)
-    return parse_ip
+    first, last = F.shiftright("range_start", 16), F.shiftright("range_end", 16)
+    (ranges.select(F.explode(F.sequence(first, last)).alias("prefix"),
+                   F.struct("range_start", "range_end", "region").alias("range"))
+     .groupBy("prefix").agg(F.collect_list("range").alias("ranges")).createOrReplaceTempView(f"{name}_ranges"))
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_among(
+            number BIGINT, ranges ARRAY<STRUCT<range_start: BIGINT, range_end: BIGINT, region: STRING>>)
+        RETURNS STRING RETURN get(filter(ranges, r -> number BETWEEN r.range_start AND r.range_end), 0).region""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_of_number(number BIGINT) RETURNS STRING RETURN
+        {name}_among(number, (SELECT max(ranges) FROM {name}_ranges WHERE prefix = shiftright(number, 16)))""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING) RETURNS STRING RETURN
+        coalesce({name}_of_number({IPV4_NUMBER_SQL}), '')""")
+    return partial(F.call_function, name)

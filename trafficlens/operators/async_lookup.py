@@ -2,7 +2,7 @@
 
 Each distinct key is looked up once: keys are de-duplicated with a shuffle,
 then every task resolves its share through ``mapInPandas`` with a small pool
-of threads, so at most ``max_in_flight`` calls per task are outstanding, and a
+of threads, so a task waits for at most ``max_in_flight`` calls at a time, and a
 call that does not answer within ``timeout_s`` counts as no answer. The
 answers are joined back to the rows by key.
 """
@@ -26,7 +26,9 @@ def resolve_keys(keys: DataFrame, key_cols: Sequence[str], resolver_factory: Cal
     ``resolver_factory()`` is called once per task and returns a function of
     the key values giving the answer text or None. Calls are issued in waves
     of ``max_in_flight``; calls still running when their wave's
-    ``timeout_s`` expires are abandoned and give None.
+    ``timeout_s`` expires are abandoned and give None. The next wave gets new
+    threads then, so hanging calls hold up no others; the resolver's client
+    should have a timeout of its own, which ends them.
     """
     key_cols = list(key_cols)
     schema = ", ".join(f"`{c}` string" for c in key_cols) + f", `{out}` string"
@@ -41,7 +43,10 @@ def resolve_keys(keys: DataFrame, key_cols: Sequence[str], resolver_factory: Cal
                 for lo in range(0, len(args), max_in_flight):
                     wave = {pool.submit(resolve, *args[i]): i
                             for i in range(lo, min(lo + max_in_flight, len(args)))}
-                    done, _ = cf.wait(wave, timeout=timeout_s)
+                    done, hanging = cf.wait(wave, timeout=timeout_s)
+                    if hanging:
+                        pool.shutdown(wait=False, cancel_futures=True)
+                        pool = cf.ThreadPoolExecutor(max_workers=max_in_flight)
                     for fut in done:
                         if fut.exception() is None:
                             answers[wave[fut]] = fut.result()
