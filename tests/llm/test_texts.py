@@ -51,6 +51,18 @@ def test_divergence_drops_strange_characters(spark):
     assert {r.doc_id for r in found.filter("kept").collect()} == set(range(len(plain)))
 
 
+def test_divergence_drops_texts_without_common_words(spark):
+    """Made-up texts of 60 words: a tenth of the English ones are common, hardly any of the German ones."""
+    def text(common: str, seed: int) -> str:
+        rare = [f"stone{chr(97 + seed)}{chr(97 + k % 26)}{'abc'[k // 26]}" for k in range(60)]
+        return " ".join([*common.split(), *rare][:60])
+
+    rows = [*((i, text("the of and the of and", i), "en") for i in range(20)), (50, text("", 20), "en"),
+            *((100 + i, text("" if i else "der", i), "de") for i in range(20))]
+    found = judge_divergence(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in found.filter("not kept").collect()} == {50}
+
+
 def test_jensen_shannon(spark):
     row = spark.range(1).select(*[jensen_shannon(F.array(*map(F.lit, p)), F.array(*map(F.lit, q))) for p, q in (
         ([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.9, 0.1], [0.4, 0.6]))]).first()

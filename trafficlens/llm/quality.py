@@ -21,6 +21,8 @@ COMMON_WORDS = {
 #: Character classes of the first histogram, besides white space: symbols, capitals, digits and
 #: punctuation. All other characters, mostly small letters, form a last class.
 CHARACTER_CLASSES = (r"[#*$%&|<>]+", r"\p{Lu}+", r"\p{N}+", r"[.,;:'\"!?()-]+")
+#: Fewest common words to expect in a text before their histogram says anything about it.
+EXPECTED_COMMON = 5
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -94,7 +96,7 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
 
 
 def judge_divergence(docs: DataFrame, common_words: dict[str, tuple[str, ...]] | None = None,
-                     min_words: int = 50, max_class_distance: float = 0.25, max_common_distance: float = 0.3,
+                     min_words: int = 50, max_class_distance: float = 0.25, max_common_share: float = 0.875,
                      id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Keep documents whose histograms stay near the average document of their language.
 
@@ -106,6 +108,11 @@ def judge_divergence(docs: DataFrame, common_words: dict[str, tuple[str, ...]] |
     windows, or if either Jensen-Shannon distance exceeds its limit. Texts under
     ``min_words`` words take no part in a reference and get no distance.
 
+    How far common words can stray depends on how frequent they are in a language.
+    So their limit is ``max_common_share`` of the distance that a text without any
+    of them has there. It holds for texts in which the reference expects at least
+    ``EXPECTED_COMMON`` of them; shorter ones may lack them by chance.
+
     Returns one row per input row: the id, the counts, ``base_failed``,
     ``class_distance``, ``common_distance`` and ``kept``. Null texts count as
     empty. Without a language, word list or reference a document has no
@@ -122,7 +129,10 @@ def judge_divergence(docs: DataFrame, common_words: dict[str, tuple[str, ...]] |
     cut = len(CHARACTER_CLASSES) + 2
     reference = (rows.filter(~F.col("base_failed") & F.col("common").isNotNull()).groupBy("lang")
                  .agg(shares(F.array(*parts[:cut])).alias("usual_classes"),
-                      shares(F.filter(F.array(*parts[cut:]), lambda x: x.isNotNull())).alias("usual_common")))
+                      shares(F.filter(F.array(*parts[cut:]), lambda x: x.isNotNull())).alias("usual_common"))
+                 .withColumn("usual_others", F.element_at("usual_common", -1))
+                 .withColumn("farthest", jensen_shannon(F.col("usual_common"), F.transform(
+                     "usual_common", lambda _, i: (i == F.size("usual_common") - 1).cast("double")))))
     long_enough = F.col("n_words") >= min_words
     # at most one reference for each language that has a word list
     judged = (rows.join(F.broadcast(reference), "lang", "left")
@@ -130,8 +140,10 @@ def judge_divergence(docs: DataFrame, common_words: dict[str, tuple[str, ...]] |
                   F.col("classes"), F.col("usual_classes"))))
               .withColumn("common_distance", F.when(long_enough, jensen_shannon(
                   F.col("common"), F.col("usual_common")))))
+    lacks_common = (F.col("common_distance") > max_common_share * F.col("farthest")) & (
+        F.col("n_words") * (1 - F.col("usual_others")) >= EXPECTED_COMMON)
     strays = (F.coalesce(F.col("class_distance"), F.lit(0.0)) > max_class_distance) | (
-        F.coalesce(F.col("common_distance"), F.lit(0.0)) > max_common_distance)
+        F.coalesce(lacks_common, F.lit(False)))
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", (~F.col("base_failed") & ~strays).alias("kept"),
                          "class_distance", "common_distance")
