@@ -138,6 +138,12 @@ def test_class_model(docs, rows):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_class_model_does_not_depend_on_partitions(docs):
+    whole, cut = ({r.doc_id: r.score for r in class_model_scores(docs.repartition(n, "doc_id"), classes=6, frequent=40)
+                   .collect()} for n in (1, 12))
+    assert cut == pytest.approx(whole)
+
+
 def test_exchange_parts_words_that_alternate():
     pairs = np.zeros((8, 8))
     pairs[:4, 4:], pairs[4:, :4] = np.arange(16).reshape(4, 4), 10

@@ -105,9 +105,9 @@ def _pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
 
 
-def _votes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, label: np.ndarray,
-           follow: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The class that fits the neighbours of each other word best, and by how much."""
+def _neighbours(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, label: np.ndarray,
+                classes: int) -> Iterator[pa.RecordBatch]:
+    """How often each other word stands after and before each class; the classes after it count on from `classes`."""
     known = np.append(label, -1)
     for batch in in_slices(batches, limit=SLICE):
         tokens, first = tokens_of(batch.column("text"))
@@ -115,15 +115,37 @@ def _votes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, label: np.nd
         rest = np.flatnonzero(at < 0)
         left, right = before(at, first, int(known[look_up(frequent, np.array([END]))[0]]))[rest], at[rest + 1]
         words, number = np.unique(tokens[rest], return_inverse=True)
-        ahead, after = np.vstack([follow, np.zeros(len(follow))]), np.column_stack([follow, np.zeros(len(follow))])
-        gains = np.stack([np.bincount(number, ahead[left, k] + after[k, right], len(words))
-                          for k in range(len(follow))], 1)
-        best = gains.argmax(1) if len(words) else np.zeros(0, np.int64)
-        gain = gains[np.arange(len(words)), best] - gains.mean(1)
-        some = gain > 0
-        yield pa.RecordBatch.from_arrays([pa.array(words[some].view(np.int64)), pa.array(best[some].astype(np.int32)),
-                                          pa.array(np.rint(gain[some] * 1000).astype(np.int64))],
-                                         ["word", "class", "gain"])
+        number = number * 2 * classes
+        found, counts = np.unique(np.concatenate([(number + left)[left >= 0], (number + classes + right)[right >= 0]]),
+                                  return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words[found // (2 * classes)].view(np.int64)), pa.array((found % (2 * classes)).astype(np.int32)),
+             pa.array(counts)], ["word", "neighbour", "count"])
+
+
+def _choose(batches: Iterator[pa.RecordBatch], gains: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The class that all neighbours of a word fit best; the rows of a word follow each other.
+
+    gains[neighbour, k] is a whole number, so the sums are the same in any order.
+    """
+    def best(words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        some = sums.max(1) > sums.min(1)
+        return pa.RecordBatch.from_arrays([pa.array(words[some]), pa.array(sums[some].argmax(1).astype(np.int32))],
+                                          ["word", "class"])
+
+    words, sums = np.zeros(0, np.int64), np.zeros((0, gains.shape[1]), np.int64)
+    for batch in batches:
+        if not len(batch):
+            continue
+        words = np.concatenate([words, batch.column("word").to_numpy()])
+        sums = np.concatenate([sums, gains[batch.column("neighbour").to_numpy()]
+                               * batch.column("count").to_numpy()[:, None]])
+        starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        words, sums = words[starts], np.add.reduceat(sums, starts)
+        # the last word may go on in the next batch
+        yield best(words[:-1], sums[:-1])
+        words, sums = words[-1:], sums[-1:]
+    yield best(words, sums)
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,11 +256,13 @@ def class_model_scores(docs: DataFrame, learn: Column | None = None, classes: in
 
     placed = docs.sparkSession.createDataFrame(
         list(zip(common.view(np.int64).tolist(), label.tolist())), "word long, class int")
-    voted = (training.mapInArrow(partial(_votes, frequent=common, label=label, follow=follow),
-                                 "word long, class int, gain long")
-             .groupBy("word", "class").agg(F.sum("gain").alias("gain"))
-             .groupBy("word").agg(F.max_by("class", F.struct("gain", "class")).alias("class")))
-    lexicon = materialize(vocabulary.join(placed.unionByName(voted), "word", "left")
+    neighbours = (training.mapInArrow(partial(_neighbours, frequent=common, label=label, classes=classes),
+                                      "word long, neighbour int, count long")
+                  .groupBy("word", "neighbour").agg(F.sum("count").alias("count")))
+    gains = np.rint(np.vstack([follow, follow.T]) * 1_000_000).astype(np.int64)
+    joined = (neighbours.repartition("word").sortWithinPartitions("word")
+              .mapInArrow(partial(_choose, gains=gains), "word long, class int"))
+    lexicon = materialize(vocabulary.join(placed.unionByName(joined), "word", "left")
                           .withColumn("class", F.coalesce("class", F.lit(classes))), "lexicon")
     totals, kinds = np.zeros(classes + 1), np.zeros(classes + 1)
     for r in lexicon.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).collect():
