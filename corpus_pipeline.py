@@ -7,7 +7,7 @@ than the stage that is running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.exact_dedup import duplicate_groups
@@ -17,48 +17,61 @@ from trafficlens.llm.near_dedup import near_duplicates
 from trafficlens.llm.tokens import encode_words, tokenizer_text
 from trafficlens.session import materialize
 
+#: Column that tells rows apart while their verdicts are matched; no document column has this name.
+KEY = "_row_key"
+
+
+def text_digest(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add KEY, the id and a digest of the text: rows of several sources may share an id."""
+    return docs.withColumn(KEY, F.struct("doc_id", text_digest(F.col("text")).alias("digest")))
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among the dropped ones; rows without an id stay.
+    """Documents whose key is not among the dropped ones.
 
-    The ids are written first: Spark then knows their size, and moves the texts
-    only if there are too many ids to send to every task.
+    The keys are written first: Spark then knows their size, and moves the texts
+    only if there are too many keys to send to every task.
     """
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+    return with_key(docs).join(materialize(dropped.select(KEY).distinct(), "dropped"), KEY, "left_anti").drop(KEY)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no language; fill in the language of documents that came without one."""
-    found = materialize(label_languages(docs).select("doc_id", "lang_pred"), "languages")
+    found = materialize(label_languages(with_key(docs), id_col=KEY).select(KEY, "lang_pred"), "languages")
     kept = without(docs, found.filter("lang_pred = 'und'"))
-    missing = kept.filter("lang is null")
-    named = (missing.drop("lang").join(found.dropDuplicates(["doc_id"]), "doc_id", "left")
+    missing = with_key(kept.filter("lang is null"))
+    named = (missing.drop("lang").join(found.dropDuplicates([KEY]), KEY, "left")
              .withColumnRenamed("lang_pred", "lang").select(docs.columns))
     return kept.filter("lang is not null").unionByName(named)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the newest document of each text, once even if its row is repeated."""
-    groups = materialize(duplicate_groups(docs).select("doc_id", "kept"), "verdicts")
+    groups = materialize(duplicate_groups(docs, digest=text_digest)
+                         .select(F.struct("doc_id", "digest").alias(KEY), "kept"), "verdicts")
     kept = without(docs, groups.filter("not kept"))
-    again = materialize(groups.filter("kept and doc_id is not null").groupBy("doc_id").count()
-                        .filter("count > 1").select("doc_id"), "repeated")
-    return without(kept, again).unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    again = materialize(groups.filter("kept").groupBy(KEY).count().filter("count > 1").select(KEY), "repeated")
+    once = with_key(kept).join(again, KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
+    return without(kept, again).unionByName(once)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without(docs, near_duplicates(docs).filter("not kept"))
+    return without(docs, near_duplicates(with_key(docs), id_col=KEY).filter("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights.
 
-    Rows that share an id, or have none, share the largest number of repeats.
+    Rows that share both id and text share the largest number of repeats.
     """
-    repeats = mix_sources(docs).groupBy("doc_id").agg(F.max("repeats").alias("repeats")).alias("mix")
-    return (docs.alias("docs").join(repeats, F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
-            .select("docs.*", F.explode(F.array_repeat(F.lit(0), F.col("mix.repeats").cast("int"))).alias("_turn"))
+    repeats = mix_sources(with_key(docs), id_col=KEY).groupBy(KEY).agg(F.max("repeats").alias("_repeats"))
+    return (with_key(docs).join(repeats, KEY)
+            .select("*", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int"))).alias("_turn"))
             .select(docs.columns))
 
 

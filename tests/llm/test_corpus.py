@@ -86,3 +86,14 @@ def test_pipeline(spark, docs, no_docs, scratch_dir, rows):
     assert corpus_pipeline.run(spark, scratch_dir).count() == sizes[3]
     no_docs.write.parquet(f"{scratch_dir}/empty/documents.parquet")
     assert corpus_pipeline.run(spark, f"{scratch_dir}/empty").isEmpty()
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark, rows, scratch_dir):
+    """Made-up table of several sources: ids 1, 2, 5, 6 and null stand for two texts each."""
+    a, b, c, d, e, f, g = (r[1] for r in rows[10:17])
+    clean = [(1, a), (3, b), (2, c), (5, d), (5, e), (6, f), (None, g)]
+    table = [*clean, (1, "123 $$$"), (2, b), (6, e + " again"), (5, d), (None, b)]
+    stage = spark.createDataFrame([(*r, "en", "s") for r in table], "doc_id long, text string, lang string, source string")
+    for _, function in corpus_pipeline.STAGES[:3]:
+        stage = corpus_pipeline.materialize(function(spark, stage, scratch_dir), "test_stage")
+    assert Counter((r.doc_id, r.text) for r in stage.collect()) == Counter(clean)
