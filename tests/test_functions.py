@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.functions.cdn import (dash_as_zero_int, date_parts, int_or_zero, log_time,
                                        region_parts, url_parts)
@@ -103,6 +104,17 @@ def test_parse_object_drops_non_objects(spark):
     assert got[1:] == [None] * 6
 
 
+def test_parse_object_reads_each_field_on_its_own(spark):
+    # made-up change values for the test: fields of the wrong type, and text behind the object
+    schema = "name string, ts long, data struct<money: decimal(18,2), id: int>"
+    vals = ['{"name": "a", "ts": "x", "data": {"money": "n/a", "id": 3}}', '{"ts": 7.5, "name": 5, "data": [1]}',
+            ' {} \n', '{"name": "a"} {"name": "b"}', '{"name": "a"}]', '{"name": "a"}}', '{"name": "a"}, 1']
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    got = [r.o and (r.o.name, r.o.ts, r.o.data and tuple(r.o.data)) for r in
+           df.select(parse_object(F.col("v"), T.StructType.fromDDL(schema)).alias("o")).collect()]
+    assert got == [("a", None, (None, 3)), ("5", None, None), (None, None, None), None, None, None, None]
+
+
 def test_point_line_escaping(spark):
     df = spark.createDataFrame([("host a", "svc,x", None, 3)], "h string, s string, l string, n long")
     line = df.select(point_line("prewarning", "host_service_logType",

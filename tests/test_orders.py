@@ -88,6 +88,6 @@ def test_order_lines_parse_and_shard(spark):
 
 
 def test_split_tokens_drops_trailing_empties(spark):
-    df = spark.createDataFrame([("a,,b,,",), (",,",), ("x",), ("a,,\n",)], "value string")
+    df = spark.createDataFrame([("a,,b,,",), (",,",), ("x",), ("a,,\n",), ("",), (",",), ("\n",)], "value string")
     got = [r[0] for r in df.select(split_tokens(df.value)).collect()]
-    assert got == [["a", "", "b"], [], ["x"], ["a", "", "\n"]]
+    assert got == [["a", "", "b"], [], ["x"], ["a", "", "\n"], [""], [], ["\n"]]

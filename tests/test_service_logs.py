@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.text_match import keep_rows_containing_any
 from trafficlens.plans.service_logs import (ARCHIVE_COLUMNS, daily_risk_word_count, service_log_archive,
-                                            alert_counts, daily_risk_words, decode_logs,
+                                            alert_counts, daily_risk_words, decode_logs, keyword_alert_metrics,
                                             level_counts, split_side_output, with_batch)
 
 RECORDS = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
@@ -60,6 +60,15 @@ def test_large_keyword_table_uses_exact_gram_join(spark):
     assert small == forced == {0, 2, 3}
 
 
+def test_records_of_the_alert_level_share_its_row(spark, scratch_dir):
+    # made-up records for the test: two alerts, one of them with the level that marks alerts
+    values = [_log("h", "s", "alter", "no word"), _log("h", "s", "alter", "bad disk"), _log("h", "s", "INFO", "bad")]
+    _records(spark, values).write.parquet(f"{scratch_dir}/log_records.parquet")
+    spark.createDataFrame([(1, "bad", T0)], WORDS).write.parquet(f"{scratch_dir}/alert_words.parquet")
+    found = keyword_alert_metrics(spark, scratch_dir).collect()
+    assert sorted((r.logtype, r["count"]) for r in found) == [("INFO", 1), ("alter", 4)]
+
+
 def test_level_counts_group_nulls_and_case(spark):
     values = [_log("h", "s", "ERROR", "x"), _log("h", "s", "error", "x"), _log("h", None, "ERROR", "x"),
               '{"hostname": "h"}', "not json", _log("h", "s", "ERROR", "y")]

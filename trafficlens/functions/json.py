@@ -6,25 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+#: Field that is put behind a text, to see that the text ends where its object does.
+END = "end of text"
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Struct of ``schema`` from JSON text; NULL unless the text is a JSON object.
+    """Struct of ``schema`` from JSON text; NULL unless the whole text is one JSON object.
 
-    Fields missing from the object, or JSON null, come out NULL. Scalars,
-    arrays and malformed text all give NULL, so callers can drop them with a
-    single ``isNotNull`` filter.
+    Fields missing from the object, JSON null and values that don't fit their
+    type come out NULL, each on its own. Scalars, arrays, malformed text and an
+    object followed by other text all give NULL, so callers can drop them with
+    a single ``isNotNull`` filter.
     """
-    parsed = F.from_json(text, with_corrupt_field(schema),
-                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
-                          "allowSingleQuotes": "false"})
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(),
-                  F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
+    wrapped = F.concat(F.lit('{"object":'), text, F.lit(f',"{END}":0}}'))
+    parsed = F.from_json(wrapped, T.StructType([T.StructField("object", schema), T.StructField(END, T.IntegerType())]),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(parsed[END] == 0, parsed["object"])
 
 
 def decode_objects(df: DataFrame, text_col: str, schema: T.StructType,

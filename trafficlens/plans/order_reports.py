@@ -67,7 +67,7 @@ def daily_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CHANGES_SQL = """
-  SELECT *, j->>'$.table' AS tab, j->>'$.type' AS type, CAST(j->>'$.data.catagory_id' AS INTEGER) AS catagory_id,
+  SELECT *, j->>'$.table' AS tab, j->>'$.type' AS type, TRY_CAST(j->>'$.data.catagory_id' AS INTEGER) AS catagory_id,
          j->>'$.data.catagory_name' AS catagory_name
   FROM (SELECT kafka_ts, kafka_partition, kafka_offset, TRY_CAST(value AS JSON) AS j FROM cdc_records)
   WHERE json_type(j) = 'OBJECT'
@@ -87,8 +87,8 @@ FROM v WHERE state IS NOT NULL
 
 DAILY_TOP_CATEGORIES_SQL = f"""
 WITH c AS ({_CHANGES_SQL}),
-o AS (SELECT type, CAST(j->>'$.data.money' AS DECIMAL(18, 2)) AS money,
-             CAST(j->>'$.data.catagory' AS INTEGER) AS catagory, CAST(j->>'$.data.order_time' AS BIGINT) AS ms
+o AS (SELECT type, TRY_CAST(j->>'$.data.money' AS DECIMAL(18, 2)) AS money,
+             TRY_CAST(j->>'$.data.catagory' AS INTEGER) AS catagory, TRY_CAST(j->>'$.data.order_time' AS BIGINT) AS ms
       FROM c WHERE starts_with(tab, 'order') AND j->>'$.data.order_id' IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY tab, j->>'$.data.order_id'
                                  ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1),

@@ -237,9 +237,12 @@ def run_order_category_sharding(spark: SparkSession, data_dir: str, connect,
 # --- per-batch token counts --------------------------------------------------
 
 def split_tokens(value) -> F.Column:
-    """Comma tokens with trailing empty tokens dropped (inner empty tokens kept)."""
+    """Comma tokens with trailing empty tokens dropped (inner empty tokens kept).
+
+    A value without a comma is one token, also when it is empty.
+    """
     stripped = F.regexp_replace(value, r",+\z", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
+    return F.when((stripped == "") & (value != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1))
 
 
@@ -266,18 +269,18 @@ def resumable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what the batch jobs above return.
 _CHANGES_SQL = """
   SELECT kafka_partition, kafka_offset, kafka_ts, t LIKE 'order%' AS is_order,
-         CAST(j->>'$.data.id' AS INTEGER) AS id, j->>'$.data.order_id' AS order_id,
-         CAST(j->>'$.data.money' AS DECIMAL(18,2)) AS money,
-         CAST(j->>'$.data.catagory' AS INTEGER) AS catagory,
-         CAST(j->>'$.data.order_time' AS BIGINT) AS order_time,
-         CAST(j->>'$.data.catagory_id' AS INTEGER) AS catagory_id,
+         TRY_CAST(j->>'$.data.id' AS INTEGER) AS id, j->>'$.data.order_id' AS order_id,
+         TRY_CAST(j->>'$.data.money' AS DECIMAL(18,2)) AS money,
+         TRY_CAST(j->>'$.data.catagory' AS INTEGER) AS catagory,
+         TRY_CAST(j->>'$.data.order_time' AS BIGINT) AS order_time,
+         TRY_CAST(j->>'$.data.catagory_id' AS INTEGER) AS catagory_id,
          j->>'$.data.catagory_name' AS catagory_name,
-         CAST(j->>'$.data.catagory_time' AS BIGINT) AS catagory_time
+         TRY_CAST(j->>'$.data.catagory_time' AS BIGINT) AS catagory_time
   FROM (SELECT *, j->>'$.table' AS t FROM (
           SELECT *, CAST(value AS JSON) AS j FROM cdc_records
           WHERE json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT'))
-  WHERE (t LIKE 'order%' AND j->>'$.data.order_time' IS NOT NULL)
-     OR (t = 'catagory' AND j->>'$.data.catagory_id' IS NOT NULL)
+  WHERE (t LIKE 'order%' AND TRY_CAST(j->>'$.data.order_time' AS BIGINT) IS NOT NULL)
+     OR (t = 'catagory' AND TRY_CAST(j->>'$.data.catagory_id' AS INTEGER) IS NOT NULL)
 """
 
 ORDER_CATEGORY_WINDOW_JOIN_SQL = f"""
@@ -318,7 +321,7 @@ GROUP BY target_table, order_id
 RESUMABLE_WORD_COUNT_SQL = """
 WITH t AS (
   SELECT make_timestamp((epoch_us(kafka_ts) // 5000000) * 5000000) AS batch_start,
-         unnest(CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+         unnest(CASE WHEN value <> '' AND regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
                      ELSE string_split(regexp_replace(value, ',+$', ''), ',') END) AS word
   FROM order_records WHERE value IS NOT NULL),
 c AS (SELECT batch_start, word, count(*) AS count_num FROM t GROUP BY ALL)

@@ -123,7 +123,8 @@ def level_and_alert_counts(logs: DataFrame, level: str = ALERT_LEVEL) -> DataFra
 
     One aggregation over grouping sets computes both: the full key counts
     records, the key without the level counts flagged records. The input is
-    therefore decoded and shuffled once.
+    therefore decoded and shuffled once. Records whose own level is ``level``
+    share its row.
     """
     keys = ["batch_start", "hostname", "servicename", "logtype"]
     agg = logs.groupingSets([keys, keys[:3]], *keys).agg(
@@ -133,7 +134,8 @@ def level_and_alert_counts(logs: DataFrame, level: str = ALERT_LEVEL) -> DataFra
     out = agg.where(detail | (F.col("__alerts") > 0))
     return out.select(
         *keys[:3], F.when(detail, F.col("logtype")).otherwise(F.lit(level)).alias("logtype"),
-        F.when(detail, F.col("__rows")).otherwise(F.col("__alerts")).alias("count"))
+        F.when(detail, F.col("__rows")).otherwise(F.col("__alerts")).alias("count")
+    ).groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
 def alert_counts(logs: DataFrame, words: DataFrame, level: str = ALERT_LEVEL) -> DataFrame:
@@ -356,7 +358,9 @@ counts AS (
   WHERE EXISTS (SELECT 1 FROM words w WHERE w.added_us <= l.batch_us
                 AND contains(l.loginfo, w.word))
   GROUP BY ALL)
-SELECT *, {_POINT_LINE_SQL} AS line FROM counts
+SELECT *, {_POINT_LINE_SQL} AS line
+FROM (SELECT batch_start, hostname, servicename, logtype, CAST(sum("count") AS BIGINT) AS "count"
+      FROM counts GROUP BY ALL)
 """
 
 EXCEPTION_SIDE_OUTPUT_SQL = f"""
