@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.operators.ordering import ARRIVAL_ORDER, running_aggregate
+from trafficlens.operators.windows import HOT_SLICE_ROWS
 
 
 def arrival_struct() -> Column:
@@ -28,19 +29,22 @@ def arrival_struct() -> Column:
 
 
 def two_input_watermarks(rows: DataFrame, is_left: Column, event_col: str, delay_ms: int,
-                         prefix: str = "wm") -> DataFrame:
+                         prefix: str = "wm", before: tuple[int | None, int | None] = (None, None)
+                         ) -> DataFrame:
     """Add ``{prefix}_left``, ``{prefix}_right`` and ``{prefix}_join`` after each arrival.
 
     Rows of the left input are those where ``is_left``; others are the right
-    input. Rows without an event time do not move a watermark.
+    input. Rows without an event time do not move a watermark. ``before`` has the
+    largest event times of each input among rows that arrived earlier.
     """
     ev = F.col(event_col)
     out = running_aggregate(rows, {
         "__max_left": ("max", F.when(is_left, ev)),
         "__max_right": ("max", F.when(~is_left, ev)),
-    })
-    left = F.coalesce(F.col("__max_left") - F.lit(delay_ms), F.lit(0).cast("long"))
-    right = F.coalesce(F.col("__max_right") - F.lit(delay_ms), F.lit(0).cast("long"))
+    }, hot_slice_rows=HOT_SLICE_ROWS)
+    left, right = (F.coalesce(F.greatest(F.col(c), F.lit(earlier).cast("long")) - F.lit(delay_ms),
+                              F.lit(0).cast("long"))
+                   for c, earlier in zip(("__max_left", "__max_right"), before))
     return (out.withColumn(f"{prefix}_left", left).withColumn(f"{prefix}_right", right)
                .withColumn(f"{prefix}_join", F.least(left, right))
                .drop("__max_left", "__max_right"))

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions.json import parse_object
-from trafficlens.operators.lateness import (arrival_struct, first_arrival_reaching,
-                                            latest_before, two_input_watermarks)
+from trafficlens.operators.lateness import arrival_struct, two_input_watermarks
 from trafficlens.operators.windows import floor_to, ts_floor
-from trafficlens.session import materialize
+from trafficlens.plans.order_enrichment import Rules, enrich_step
 from trafficlens.sinks.relational import upsert_routed
 from trafficlens.sources.topics import next_offsets
 from trafficlens.sources.tables import read_table
@@ -90,84 +89,12 @@ def order_category_window_join(spark: SparkSession, data_dir: str, size_ms: int
                          F.timestamp_millis("window_start_ms").alias("window_start"))
 
 
-ENRICHED_COLUMNS = ["order_id", "id", "catagory", "money", "order_time", "catagory_name",
-                    "route", "attempt"]
-
-
-def enrich_orders(changes: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000,
-                  retries: int = 4, retry_every_ms: int = 10_000) -> DataFrame:
+def enrich_orders(changes: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Name orders by category with a window join, a late path and retries.
 
-    * ``window``: when an order's window fires (the join watermark first
-      reaches its last millisecond), one row per category row of the same id
-      in that window that arrived before; with none, one unnamed row.
-    * ``late``: an order arriving after the order watermark passed its
-      window is named from the category table as it stands on arrival.
-    * ``retry``: an unmatched order is looked up again ``retries`` times,
-      due when windows ending ``retry_every_ms`` apart would fire
-      (``attempt`` 1..retries), each named from the table as it stands then.
-
-    Windows that never fire give nothing (no flush at end of input).
+    Windows and retries that never fall due give nothing (no flush at end of input).
     """
-    rows = two_input_watermarks(changes, F.col("is_order"), "event_ms", delay_ms)
-    rows = materialize(_with_window(rows, size_ms).withColumn("arrival", arrival_struct()))
-    # the join watermark never decreases, so only the first arrival at each of
-    # its values can be the first to reach a threshold
-    levels = (rows.groupBy("wm_join").agg(F.min("arrival").alias("__a"))
-                  .select("wm_join", "__a.*"))
-
-    orders = rows.where("is_order").withColumn(
-        "is_late", (F.col("wm_left") >= F.col("window_end_ms") - 1))
-    cats = rows.where(~F.col("is_order")).select(
-        F.col("catagory_id").alias("catagory"), "catagory_name", "window_start_ms",
-        F.col("arrival").alias("cat_arrival"), "kafka_ts", "kafka_partition", "kafka_offset")
-
-    # firing arrival of every threshold that orders need: window ends and retry times
-    on_time = orders.where(~F.col("is_late"))
-    attempts = F.sequence(F.lit(0), F.lit(retries))
-    due = on_time.select(F.explode(attempts).alias("attempt"), "window_end_ms").select(
-        "attempt", (F.col("window_end_ms") - 1 + F.greatest(F.col("attempt") - 1, F.lit(0))
-                    * F.lit(retry_every_ms)).alias("threshold")).select("threshold").distinct()
-    fired = first_arrival_reaching(due, "threshold", levels, "wm_join", "fired_at")
-
-    fired = materialize(fired.where(F.col("fired_at").isNotNull()))
-    fire = fired.select(F.col("threshold").alias("__thr0"), F.col("fired_at").alias("fire_at"))
-    on_time = on_time.withColumn("__thr0", F.col("window_end_ms") - 1).join(
-        fire, on="__thr0", how="inner").drop("__thr0")
-
-    order_cols = ["order_id", "id", "catagory", "money", "order_time"]
-    pairs = on_time.alias("o").join(
-        cats.alias("c"),
-        on=[F.col("o.catagory") == F.col("c.catagory"),
-            F.col("o.window_start_ms") == F.col("c.window_start_ms"),
-            F.col("c.cat_arrival") < F.col("o.fire_at")], how="inner")
-    matched = pairs.select(*[F.col(f"o.{c}") for c in order_cols], "c.catagory_name",
-                           F.lit("window").alias("route"), F.lit(0).alias("attempt"))
-    unmatched = on_time.join(pairs.select("o.kafka_partition", "o.kafka_offset"),
-                             on=["kafka_partition", "kafka_offset"], how="left_anti")
-    unnamed = unmatched.select(*order_cols, F.lit(None).cast("string").alias("catagory_name"),
-                               F.lit("window").alias("route"), F.lit(0).alias("attempt"))
-
-    tries = unmatched.select(*order_cols, "window_end_ms",
-                             F.explode(F.sequence(F.lit(1), F.lit(retries))).alias("attempt"))
-    tries = tries.withColumn("threshold", F.col("window_end_ms") - 1
-                             + (F.col("attempt") - 1) * F.lit(retry_every_ms))
-    tries = tries.join(fired, on="threshold", how="inner").withColumnRenamed("fired_at", "__at")
-    late = orders.where("is_late").select(*order_cols, F.col("arrival").alias("__at"))
-
-    # one as-of lookup serves both paths: the category table as it stood when
-    # each retry fired or each late order arrived
-    lookups = tries.select("catagory", "__at").unionByName(late.select("catagory", "__at"))
-    names = latest_before(lookups.distinct(), "__at", cats, "catagory", "catagory_name",
-                          "catagory_name")
-    names = materialize(names.where(F.col("catagory_name").isNotNull()), "order_names")
-    retried = tries.join(names, on=["catagory", "__at"], how="left").select(
-        *order_cols, "catagory_name", F.lit("retry").alias("route"), F.col("attempt").cast("int"))
-    late = late.join(names, on=["catagory", "__at"], how="left").select(
-        *order_cols, "catagory_name", F.lit("late").alias("route"), F.lit(0).alias("attempt"))
-
-    return (matched.unionByName(unnamed).unionByName(retried).unionByName(late)
-            .select(*ENRICHED_COLUMNS))
+    return enrich_step(changes, rules=rules)[0]
 
 
 def cdc_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

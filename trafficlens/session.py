@@ -61,6 +61,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return job_folder(spark, job, uuid.uuid4().hex)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run, on whatever store it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and continue from it.
 
