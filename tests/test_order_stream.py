@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.plans.orders import decode_changes, enrich_orders
-from trafficlens.streaming.order_enrichment import (create_store, done_batches, named_orders, order_enrichment_job,
-                                                    what_waits)
+from trafficlens.streaming.order_enrichment import order_enrichment_job, order_store
 
 RECORDS = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
 
@@ -44,15 +43,15 @@ def expected(spark, records) -> Counter:
 
 @pytest.mark.parametrize("stops", [[0, 1, 37, 80], [0, 20, 20, 42, 80]])
 def test_stops_do_not_change_the_rows(spark, scratch_dir, records, expected, stops):
-    create_store(spark, scratch_dir)
+    order_store(spark, scratch_dir).create()
     for batch_id, (a, b) in enumerate(zip(stops, stops[1:])):
-        order_enrichment_job(scratch_dir)(spark.createDataFrame(records[a:b], RECORDS), batch_id)
-    assert Counter(map(tuple, named_orders(spark, scratch_dir).collect())) == expected
+        order_enrichment_job(order_store(spark, scratch_dir))(spark.createDataFrame(records[a:b], RECORDS), batch_id)
+    assert Counter(map(tuple, order_store(spark, scratch_dir).rows().collect())) == expected
 
 
 def test_a_batch_that_failed_or_comes_again_counts_once(spark, scratch_dir, records, expected):
-    create_store(spark, scratch_dir)
-    job = order_enrichment_job(scratch_dir)
+    store = order_store(spark, scratch_dir).create()
+    job = order_enrichment_job(store)
     parts = [spark.createDataFrame(records[a:b], RECORDS) for a, b in ((0, 30), (30, 55), (55, 80))]
     job(parts[0], 0)
     # a run that wrote its rows but was stopped before it was done
@@ -61,8 +60,9 @@ def test_a_batch_that_failed_or_comes_again_counts_once(spark, scratch_dir, reco
     job(parts[1], 1)
     job(parts[1], 1)
     job(parts[2], 2)
-    assert Counter(map(tuple, named_orders(spark, scratch_dir).collect())) == expected
-    assert done_batches(spark, scratch_dir).count() == 3
-    last, _, waiting = what_waits(spark, scratch_dir)
+    assert Counter(map(tuple, order_store(spark, scratch_dir).rows().collect())) == expected
+    last, attempt, _ = store.last()
+    assert last == 2 and store.done().count() == 3
     # closed windows leave each category's latest row and no more
-    assert last == 2 and waiting.categories.count() < 15 and waiting.orders.where("attempt = 0").count() < 20
+    assert store.state(attempt, "categories").count() < 15
+    assert store.state(attempt, "orders").where("attempt = 0").count() < 20

@@ -2,20 +2,11 @@
 
 Windows and watermarks span all categories, so what is waiting is kept in tables
 rather than per key: each micro-batch continues from the tables that the one before
-it left. A store folder holds
-
-* ``rows``: the named orders, each with the attempt (one run of one batch) that wrote it;
-* ``waiting/<attempt>``: orders and category rows that later batches need;
-* ``done``: one row per finished batch, naming its attempt, with both inputs' latest times.
-
-The row in ``done`` is written last and makes everything else of its attempt count. A
-batch that is stopped before that is simply run again; one that Spark delivers again
-afterwards is skipped.
+it left.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,71 +14,37 @@ from pyspark.sql import functions as F
 
 from trafficlens.plans.order_enrichment import Rules, Waiting, enrich_step, still_needed
 from trafficlens.plans.orders import decode_changes
-from trafficlens.session import remove_folder
-
-ROWS = ("order_id string, id int, catagory int, money decimal(18,2), order_time long, catagory_name string, "
-        "route string, attempt int, written_by string")
-DONE = "batch_id long, attempt string, order_ms long, category_ms long"
-
-
-def create_store(spark: SparkSession, store: str) -> None:
-    """Prepare an empty store folder; fails if it already holds finished batches."""
-    spark.createDataFrame([], DONE).write.parquet(f"{store}/done")
-    spark.createDataFrame([], ROWS).write.parquet(f"{store}/rows")
+from trafficlens.streaming.store import BatchStore
 
+NAMED_ORDERS = ("order_id string, id int, catagory int, money decimal(18,2), order_time long, catagory_name string, "
+                "route string, attempt int")
 
-def done_batches(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(DONE).parquet(f"{store}/done")
 
+def order_store(spark: SparkSession, folder: str) -> BatchStore:
+    return BatchStore(spark, folder, NAMED_ORDERS)
 
-def what_waits(spark: SparkSession, store: str) -> tuple[int, str | None, Waiting | None]:
-    """Last finished batch (-1 if none), its attempt and what it left waiting."""
-    last = done_batches(spark, store).orderBy(F.desc("batch_id")).first()
-    if last is None:
-        return -1, None, None
-    folder = f"{store}/waiting/{last.attempt}"
-    return last.batch_id, last.attempt, Waiting(
-        spark.read.parquet(f"{folder}/orders"), spark.read.parquet(f"{folder}/categories"),
-        last.order_ms, last.category_ms)
 
-
-def order_enrichment_job(store: str, rules: Rules = Rules()) -> Callable[[DataFrame, int], None]:
+def order_enrichment_job(store: BatchStore, rules: Rules = Rules()) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that names the orders of a change topic.
 
     Batches have to follow each other in arrival order; where one ends makes no
-    difference. What an earlier batch of this run left waiting is removed as soon as
-    two later ones are done.
+    difference to the rows.
     """
-    made: list[str] = []
-
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last, _, before = what_waits(spark, store)
+        last, attempt, times = store.last()
         if batch_id <= last or batch.isEmpty():
             return
+        before = Waiting(store.state(attempt, "orders"), store.state(attempt, "categories"), **times) if attempt else None
         changes = decode_changes(batch)
         event = F.col("event_ms")
-        latest = changes.agg(F.max(F.when(F.col("is_order"), event)), F.max(F.when(~F.col("is_order"), event))).first()
-        order_ms, category_ms = (max((x for x in pair if x is not None), default=None) for pair in zip(
-            latest, (before.order_ms, before.category_ms) if before else (None, None)))
-        watermark = min(0 if ms is None else ms - rules.delay_ms for ms in (order_ms, category_ms))
+        latest = changes.agg(F.max(F.when(F.col("is_order"), event)).alias("order_ms"),
+                             F.max(F.when(~F.col("is_order"), event)).alias("category_ms")).first().asDict()
+        times = {name: max((ms for ms in (latest[name], times.get(name)) if ms is not None), default=None)
+                 for name in latest}
+        watermark = min(0 if ms is None else ms - rules.delay_ms for ms in times.values())
 
         rows, orders, categories = enrich_step(changes, before, rules)
-        attempt = uuid.uuid4().hex
-        folder = f"{store}/waiting/{attempt}"
-        rows.withColumn("written_by", F.lit(attempt)).write.mode("append").parquet(f"{store}/rows")
-        orders.write.parquet(f"{folder}/orders")
-        still_needed(categories, watermark, rules.size_ms).write.parquet(f"{folder}/categories")
-        spark.createDataFrame([(batch_id, attempt, order_ms, category_ms)], DONE).coalesce(1) \
-            .write.mode("append").parquet(f"{store}/done")
-        made.append(folder)
-        while len(made) > 2:
-            remove_folder(spark, made.pop(0))
+        store.finish(batch_id, rows, {"orders": orders,
+                                      "categories": still_needed(categories, watermark, rules.size_ms)}, times)
 
     return run
-
-
-def named_orders(spark: SparkSession, store: str) -> DataFrame:
-    """All rows of finished batches."""
-    attempts = done_batches(spark, store).select(F.col("attempt").alias("written_by"))
-    return spark.read.schema(ROWS).parquet(f"{store}/rows").join(F.broadcast(attempts), "written_by", "left_semi").drop("written_by")
