@@ -95,3 +95,19 @@ def test_hanging_calls_do_not_hold_up_others(spark):
     found = resolve_keys(spark.createDataFrame([(k,) for k in keys], "k string").coalesce(1), ["k"], service,
                          timeout_s=0.5).collect()
     assert {r.k: r.response for r in found} == {k: None if k.startswith("slow") else k.upper() for k in keys}
+
+
+def test_all_tasks_share_one_budget_of_calls(spark):
+    def service():
+        def answer(key):
+            begin = time.time()
+            time.sleep(0.05)
+            return f"{begin} {time.time()}"
+        return answer
+
+    keys = spark.range(60).selectExpr("cast(id as string) k").repartition(20)
+    for budget in (3, 10):
+        spans = [tuple(map(float, r.response.split())) for r in resolve_keys(
+            keys, ["k"], service, max_in_flight=budget).collect()]
+        assert len(spans) == 60
+        assert max(sum(a <= begin < b for a, b in spans) for begin, _ in spans) <= budget

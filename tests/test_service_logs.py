@@ -47,17 +47,31 @@ def test_keywords_match_literally(spark):
     assert [(r.logtype, r["count"]) for r in counts] == [("alter", 3)]
 
 
-def test_large_keyword_table_uses_exact_gram_join(spark):
+def test_large_keyword_tables_match_alike(spark):
     values = [_log("h", "s", "ERROR", "disk failure on node-7"), _log("h", "s", "INFO", "ok"),
               _log("h", "s", "INFO", "xy"), _log("h", "s", "INFO", "node-8 up")]
     logs = decode_logs(_records(spark, values))
     words = spark.createDataFrame([("failure",), ("xy",), ("node-8",), ("zzz",)], "w string")
     small = {r.kafka_offset for r in keep_rows_containing_any(
         logs, "loginfo", words, "w", row_key=["kafka_partition", "kafka_offset"]).collect()}
-    forced = {r.kafka_offset for r in keep_rows_containing_any(
+    listed, pieces = ({r.kafka_offset for r in keep_rows_containing_any(
         logs, "loginfo", words, "w", row_key=["kafka_partition", "kafka_offset"],
-        max_broadcast_rows=1).collect()}
-    assert small == forced == {0, 2, 3}
+        max_broadcast_rows=1, max_listed=most).collect()} for most in (10, 1))
+    assert small == listed == pieces == {0, 2, 3}
+
+
+def test_a_hundred_thousand_keywords(spark):
+    from trafficlens.operators.text_match import match_pairs
+    logs = spark.range(3_000).select("id", F.concat(F.lit("see é"), F.col("id") * 41, F.lit("x and %x")).alias("t"))
+    words = spark.range(100_000).select(F.concat("id", F.lit("x")).alias("w"))
+    found = match_pairs(logs, "t", words, "w")
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = set()
+    for i in range(3_000):
+        digits = str(i * 41)
+        expected |= {(i, f"{digits[a:]}x") for a in range(len(digits)) if digits[a] != "0" or a == len(digits) - 1}
+    expected = {(i, w) for i, w in expected if len(w) <= 6}
+    assert {(r.id, r.w) for r in found.collect()} == expected
 
 
 def test_records_of_the_alert_level_share_its_row(spark, scratch_dir):
@@ -110,7 +124,7 @@ def test_day_partitioned_archive_reads_one_day(spark, scratch_dir):
     assert "PartitionFilters" in plan and "2026-03-03" in plan
 
 
-def test_keyword_pairs_same_on_both_paths(spark):
+def test_keyword_pairs_same_in_all_ways(spark):
     from trafficlens.operators.text_match import match_pairs
     values = [_log("h", "s", "ERROR", "disk failure failure on node-7"),
               _log("h", "s", "INFO", "xy"), _log("h", "s", "INFO", None)]
@@ -118,9 +132,9 @@ def test_keyword_pairs_same_on_both_paths(spark):
     words = spark.createDataFrame([("failure",), ("xy",), ("node",), ("failure",), ("q",)],
                                   "w string")
     small = sorted((r.kafka_offset, r.w) for r in match_pairs(logs, "loginfo", words, "w").collect())
-    big = sorted((r.kafka_offset, r.w) for r in
-                 match_pairs(logs, "loginfo", words, "w", max_broadcast_rows=1).collect())
-    assert small == big == [(0, "failure"), (0, "node"), (1, "xy")]
+    listed, pieces = (sorted((r.kafka_offset, r.w) for r in match_pairs(
+        logs, "loginfo", words, "w", max_broadcast_rows=1, max_listed=most).collect()) for most in (10, 1))
+    assert small == listed == pieces == [(0, "failure"), (0, "node"), (1, "xy")]
 
 
 def test_unread_records_after_ledger(spark):
@@ -130,6 +144,18 @@ def test_unread_records_after_ledger(spark):
     ledger = next_offsets(recs.where("kafka_offset < 3 AND kafka_partition = 0"), "t_g")
     left = sorted((r.kafka_partition, r.kafka_offset) for r in unread(recs, ledger, "t_g").collect())
     assert left == [(0, 3), (0, 4), (1, 0)]
+    assert left == sorted((r.kafka_partition, r.kafka_offset) for r in unread(recs, ledger, "t_g", 0).collect())
+    assert unread(recs, ledger, "other").count() == 6
+
+
+def test_stored_files_skip_read_records(spark, scratch_dir):
+    from trafficlens.sources.topics import next_offsets, unread
+    recs = spark.createDataFrame([(0, i, T0, "v") for i in range(5)], RECORDS)
+    recs.write.parquet(f"{scratch_dir}/topic")
+    ledger = next_offsets(recs.where("kafka_offset < 3"), "g")
+    plan = unread(spark.read.parquet(f"{scratch_dir}/topic"), ledger, "g")
+    pushed = plan._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1].split("ReadSchema")[0]
+    assert "GreaterThanOrEqual(kafka_off" in pushed
 
 
 def test_alert_flag_same_inline_and_joined(spark):

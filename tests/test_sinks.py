@@ -8,6 +8,7 @@ import os
 import sqlite3
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.plans.devices import from_cells, to_cells
@@ -148,3 +149,33 @@ def test_cdn_export_round_trip(spark, data_root, scratch_dir):
     rows = sorted(tuple("" if v is None else str(v) for v in r)
                   for r in cdn_access_etl(spark, folder).collect())
     assert back == rows and all(len(r) == 23 for r in back)
+
+
+def test_upserts_show_all_rows_or_none(spark, scratch_dir):
+    from trafficlens.sinks.relational import upsert_routed
+    db = os.path.join(scratch_dir, "shards.db")
+    con = sqlite3.connect(db)
+    for table in ("order1", "order"):
+        con.execute(f"CREATE TABLE `{table}` (order_id TEXT PRIMARY KEY, money INTEGER)")
+    con.execute("INSERT INTO `order` VALUES ('old', 0)")
+    con.commit()
+    df = spark.range(200).select(F.concat(F.lit("o"), "id").alias("order_id"), F.col("id").alias("money"),
+                                 F.when(F.col("id") % 2 == 0, "order1").otherwise("order").alias("target_table"))
+    fails = F.when(F.col("id") == 151, F.raise_error(F.lit("broken row"))).otherwise(F.col("id"))
+    broken = spark.range(0, 200, 1, 4).select(
+        F.concat(F.lit("o"), "id").alias("order_id"), fails.cast("long").alias("money"),
+        F.lit("order").alias("target_table"))
+
+    def rows(table):
+        return con.execute(f"SELECT count(*), coalesce(sum(money), 0) FROM `{table}`").fetchone()
+
+    def write(df):
+        upsert_routed(df, _sqlite(db), "target_table", ["order_id"], ["order1", "order"], batch_id="batch 7")
+
+    with pytest.raises(Exception, match="broken row"):
+        write(broken)
+    assert rows("order1") == (0, 0) and rows("order") == (1, 0)
+    for _ in range(2):
+        write(df)
+        assert rows("order1") == (100, 9_900) and rows("order") == (101, 10_000)
+    assert rows("order_staging") == (0, 0)

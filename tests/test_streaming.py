@@ -60,7 +60,7 @@ def test_keyword_alert_stream_equals_batch(spark, data_root, scratch_dir):
     con = _ledger(db)
     rules = RefreshingTable(lambda: read_table(spark, data, "alert_words"))
     job = keyword_alert_job(
-        records, rules,
+        rules,
         write_points=lambda df, batch_id: df.write.mode("append").parquet(out),
         save_offsets=lambda df, batch_id: upsert_rows(
             df, lambda: sqlite3.connect(db, timeout=30), "offsets", ["topic_group", "partition"]),

@@ -9,8 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from trafficlens.operators.windows import event_time_aggregate
-from trafficlens.streaming.windows import (distinct_visitors_stream, windowed_aggregate_stream,
-                                           with_event_time)
+from trafficlens.streaming.windows import (distinct_visitors_stream, order_category_stream,
+                                           windowed_aggregate_stream, with_event_time)
 
 SCHEMA = ("kafka_partition int, kafka_offset long, kafka_ts timestamp, event_ms long, "
           "domain string, user_id string, traffic long")
@@ -73,7 +73,7 @@ def test_distinct_visitors_stream(spark, scratch_dir):
         start = r[3] - r[3] % 60000
         if r[5] not in (None, "0"):
             users.setdefault(start, set()).add(r[5])
-    exp = {datetime.utcfromtimestamp(k / 1000): len(v) for k, v in users.items()}
+    exp = {datetime(1970, 1, 1) + timedelta(milliseconds=k): len(v) for k, v in users.items()}
     assert {k: v for k, v in got.items() if k in exp} == exp
 
 
@@ -95,3 +95,23 @@ def test_count_or_time_trigger_stream_equals_batch(spark, scratch_dir):
     exp = Counter(tuple(r) for r in groups.groupBy("domain", "window_start", "firing_no").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("traffic").alias("traffic_sum")).collect())
     assert got == exp
+
+
+def test_unmatched_orders_leave_the_running_join_once(spark, scratch_dir):
+    # made-up changes: windows of ten seconds from zero on, the last rows move both watermarks on
+    order = '{"table": "order1", "data": {"order_id": "%s", "catagory": %d, "money": 1, "order_time": %d}}'
+    name = '{"table": "catagory", "data": {"catagory_id": %d, "catagory_name": "%s", "catagory_time": %d}}'
+    batches = [[order % ("a", 1, 1_000), order % ("b", 2, 2_000), name % (3, "early", 3_000)],
+               [name % (1, "one", 9_000), name % (2, "next window", 11_000), order % ("c", 3, 12_000)],
+               [order % ("end", 9, 90_000), name % (9, "end", 90_000)], [order % ("end", 9, 90_500)]]
+    schema = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
+    source, found = os.path.join(scratch_dir, "topic"), []
+    for i, values in enumerate(batches):
+        spark.createDataFrame([(0, 10 * i + j, datetime(2026, 3, 2), v) for j, v in enumerate(values)], schema) \
+            .write.mode("append").parquet(source)
+        stream = order_category_stream(spark.readStream.schema(schema).parquet(source))
+        query = (stream.writeStream.foreachBatch(lambda df, _: found.extend(df.collect()))
+                 .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
+        query.awaitTermination()
+    assert sorted((r.order_id, r.catagory_name) for r in found if r.order_id != "end") == [
+        ("a", "one"), ("b", None), ("c", None)]

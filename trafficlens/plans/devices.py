@@ -96,10 +96,10 @@ def count_documents(docs: DataFrame) -> DataFrame:
 def device_index_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of indexed documents that carry a device id.
 
-    The patched documents are stored as a columnar index table and read back
-    with the ``device_id IS NOT NULL`` filter pushed into the scan.
+    The ids of the patched documents are stored as a columnar index table and read
+    back with the ``device_id IS NOT NULL`` filter pushed into the scan.
     """
-    index = materialize(device_last_visit_patch(spark, data_dir), "device_index")
+    index = materialize(device_last_visit_patch(spark, data_dir).select("device_id"), "device_index")
     return count_documents(index)
 
 

@@ -6,11 +6,16 @@ table unchanged. Each partition is written in batches inside one transaction
 through a DB-API connection built on the executor by ``connect()``; the
 statement defaults to ``REPLACE INTO`` (last write wins), which MySQL and
 SQLite accept.
+
+Partitions commit one by one, so a job that fails halfway leaves some of its rows.
+``upsert_together`` shows either all or none: the partitions write to staging tables,
+and one transaction then merges them into their targets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +87,47 @@ def upsert_rows(df: DataFrame, connect: Connect, table: str, keys: Sequence[str]
                                   columns, batch_size))
 
 
+def upsert_together(tables: Mapping[str, DataFrame], connect: Connect, keys: Sequence[str], batch_id: str, *,
+                    order: Column | None = None, paramstyle: str = "qmark", batch_size: int = 1000,
+                    quote: str = "`") -> None:
+    """Keyed upserts into several tables that take effect at once, or not at all.
+
+    The rows of each table first go to ``<table>_staging``, marked with ``batch_id``. A
+    batch that failed before the merge may be repeated under the same id: what it had
+    staged is dropped then. Repeating a merged batch writes the same rows again.
+    """
+    mark = "?" if paramstyle == "qmark" else "%s"
+    columns = {}
+
+    def staging(table: str) -> str:
+        return f"{quote}{table}_staging{quote}"
+
+    with closing(connect()) as conn:
+        cur = conn.cursor()
+        for table in tables:
+            cur.execute(f"CREATE TABLE IF NOT EXISTS {staging(table)} AS "
+                        f"SELECT t.*, '{'0' * 64}' AS batch_id FROM {quote}{table}{quote} t WHERE 1 = 0")
+            cur.execute(f"DELETE FROM {staging(table)} WHERE batch_id = {mark}", (batch_id,))
+        conn.commit()
+    for table, df in tables.items():
+        rows = latest_per_key(df, keys, order)
+        columns[table] = ", ".join(f"{quote}{c}{quote}" for c in rows.columns)
+        append_rows(rows.withColumn("batch_id", F.lit(batch_id)), connect, f"{table}_staging", paramstyle=paramstyle,
+                    batch_size=batch_size)
+    with closing(connect()) as conn:
+        cur = conn.cursor()
+        try:
+            for table, names in columns.items():
+                # a retried task stages its rows again; the last of each key wins, and they are equal
+                cur.execute(f"REPLACE INTO {quote}{table}{quote} ({names}) SELECT {names} FROM {staging(table)} "
+                            f"WHERE batch_id = {mark}", (batch_id,))
+                cur.execute(f"DELETE FROM {staging(table)} WHERE batch_id = {mark}", (batch_id,))
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+
+
 def append_rows(df: DataFrame, connect: Connect, table: str, *, paramstyle: str = "qmark",
                 batch_size: int = 1000) -> None:
     """Plain batched ``INSERT`` of every row.
@@ -111,18 +157,22 @@ def read_jdbc(spark, url: str, table: str, properties: dict | None = None,
 
 
 def upsert_routed(df: DataFrame, connect: Connect, target_col: str, keys: Sequence[str],
-                  targets: Sequence[str], *, order: Column | None = None,
-                  paramstyle: str = "qmark", batch_size: int = 1000) -> None:
+                  targets: Sequence[str], *, order: Column | None = None, paramstyle: str = "qmark",
+                  batch_size: int = 1000, batch_id: str | None = None) -> None:
     """Upsert each row into the table named by its ``target_col``.
 
     ``targets`` lists the possible tables (a fixed, small set); rows of each
-    are reduced to one per key and written with ``upsert_rows``. The input is
-    cached so it is computed once for all targets.
+    are reduced to one per key and written with ``upsert_rows``, or with
+    ``upsert_together`` when a ``batch_id`` is given. The input is cached so it is
+    computed once for all targets.
     """
     df = df.persist()
     try:
-        for table in targets:
-            part = df.where(F.col(target_col) == F.lit(table)).drop(target_col)
+        parts = {table: df.where(F.col(target_col) == F.lit(table)).drop(target_col) for table in targets}
+        if batch_id is not None:
+            upsert_together(parts, connect, keys, batch_id, order=order, paramstyle=paramstyle, batch_size=batch_size)
+            return
+        for table, part in parts.items():
             upsert_rows(part, connect, table, keys, order=order, paramstyle=paramstyle,
                         batch_size=batch_size)
     finally:

@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.operators.broadcast import broadcast_if_small
+from trafficlens.operators.broadcast import is_within
 
 LEDGER_COLUMNS = ["topic_group", "partition", "next_offset"]
 
@@ -45,19 +45,25 @@ def next_offsets(batch: DataFrame, topic_group: str) -> DataFrame:
         F.lit(topic_group).alias("topic_group"), "partition", "next_offset")
 
 
-def unread(records: DataFrame, ledger: DataFrame, topic_group: str) -> DataFrame:
+def unread(records: DataFrame, ledger: DataFrame, topic_group: str, max_partitions: int = 1_000) -> DataFrame:
     """Records at or after each partition's stored next offset (all when none stored).
 
     ``records`` may be a stream: a job that lost its checkpoint starts from the
     ledger this way. The ledger may keep every offset ever stored; the largest
-    of each partition counts.
+    of each partition counts. The offsets become part of the scan's filter, so
+    stored files skip what was read before; only a topic of more than
+    ``max_partitions`` partitions is joined with its ledger instead.
     """
     stored = (ledger.where(F.col("topic_group") == topic_group).groupBy(F.col("partition").alias("kafka_partition"))
               .agg(F.max("next_offset").alias("next_offset")))
-    side, _ = broadcast_if_small(stored, 1_000_000)
-    joined = records.join(side, on="kafka_partition", how="left")
-    return joined.where(F.col("kafka_offset") >= F.coalesce(F.col("next_offset"), F.lit(0))) \
-                 .drop("next_offset")
+    if not is_within(stored, max_partitions):
+        return (records.join(stored, on="kafka_partition", how="left")
+                .where(F.col("kafka_offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).drop("next_offset"))
+    partition, starts = F.col("kafka_partition"), stored.collect()
+    wanted = ~partition.isin([r.kafka_partition for r in starts])
+    for r in starts:
+        wanted |= (partition == r.kafka_partition) & (F.col("kafka_offset") >= r.next_offset)
+    return records.where(wanted) if starts else records
 
 
 def starting_offsets_json(ledger_rows: list, topic: str) -> str:

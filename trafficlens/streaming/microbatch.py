@@ -58,8 +58,8 @@ def level_metrics_batch(batch: DataFrame) -> DataFrame:
     return with_point_line(level_counts(with_batch(decode_logs(batch))))
 
 
-def keyword_alert_job(records: DataFrame, rules: RefreshingTable, write_points: BatchSink,
-                      save_offsets: BatchSink, topic_group: str) -> Callable[[DataFrame, int], None]:
+def keyword_alert_job(rules: RefreshingTable, write_points: BatchSink, save_offsets: BatchSink,
+                      topic_group: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: alerts → points → offsets; empty batches skipped."""
     def run(batch: DataFrame, batch_id: int) -> None:
         if _is_empty(batch):

@@ -34,7 +34,7 @@ def order_enrichment_job(store: BatchStore, rules: Rules = Rules()) -> Callable[
         last, attempt, times = store.last()
         if batch_id <= last or batch.isEmpty():
             return
-        before = Waiting(store.state(attempt, "orders"), store.state(attempt, "categories"), **times) if attempt else None
+        before = attempt and Waiting(store.state(attempt, "orders"), store.state(attempt, "categories"), **times)
         changes = decode_changes(batch)
         event = F.col("event_ms")
         latest = changes.agg(F.max(F.when(F.col("is_order"), event)).alias("order_ms"),

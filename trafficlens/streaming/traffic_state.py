@@ -51,7 +51,8 @@ def traffic_step(events: DataFrame, before: DataFrame) -> tuple[DataFrame, DataF
 
     rows = materialize(rows.select(
         "key", "kafka_partition", "kafka_offset", "domain", "traffic", "old",
-        (F.col("nth") + earlier("n")).alias("n"), (F.col("sum_here") + earlier("total")).alias("total")), "traffic_rows")
+        (F.col("nth") + earlier("n")).alias("n"),
+        (F.col("sum_here") + earlier("total")).alias("total")), "traffic_rows")
 
     place = ["kafka_partition", "kafka_offset"]
     results = rows.select(*place, "domain", F.explode(F.array(

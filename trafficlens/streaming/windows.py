@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.plans.orders import decode_changes
+
 
 def with_event_time(events: DataFrame, ms_col: str = "event_ms",
                     out: str = "event_time") -> DataFrame:
@@ -71,3 +73,17 @@ def window_join_stream(orders: DataFrame, categories: DataFrame, *, key_left: st
                        .withColumnRenamed(time_col, "__right_time"))
     cond = (left[key_left] == right[key_right]) & (left["__w"] == right["__wr"])
     return left.join(right, cond, how).drop("__wr", "__right_time")
+
+
+def order_category_stream(records: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
+    """Orders of a change topic named by the category rows of their window, as a running join.
+
+    An order without a category row in its window comes out once, unnamed, when both
+    inputs' watermarks have passed the window.
+    """
+    changes = with_event_time(decode_changes(records))
+    orders = changes.where("is_order").select("order_id", "catagory", "money", "order_time", "event_time")
+    categories = changes.where("not is_order").select("catagory_id", "catagory_name", "event_time")
+    return window_join_stream(orders, categories, key_left="catagory", key_right="catagory_id", size_ms=size_ms,
+                              delay_ms=delay_ms, how="left").select(
+        "order_id", "catagory", "money", "order_time", "catagory_name")
