@@ -7,6 +7,7 @@ any of them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -113,9 +114,18 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return out
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this process have freed; Python workers live on from stage to stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
               limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each part has about `limit` bytes of text, to bound memory."""
+    release_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes) // limit
