@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -91,21 +92,45 @@ def test_automaton_finds_longest_runs():
     assert list(SuffixAutomaton(text).matches(other)) == expected
 
 
+def without_repeated(rows, window):
+    first, expected = {}, {}
+    for r in sorted(rows):
+        own = words(r[1])
+        covered = [False] * len(own)
+        for i in range(len(own) - window + 1):
+            if first.setdefault(tuple(own[i:i + window]), r[0]) < r[0]:
+                covered[i:i + window] = [True] * window
+        expected[r[0]] = len(own), sum(covered), b" ".join(w for w, c in zip(own, covered) if not c).decode()
+    return expected
+
+
 def test_repeated_passages(docs, rows):
     for window in (50, 12):
-        first, expected = {}, {}
-        for r in sorted(rows):
-            own = words(r[1])
-            covered = [False] * len(own)
-            for i in range(len(own) - window + 1):
-                if first.setdefault(tuple(own[i:i + window]), r[0]) < r[0]:
-                    covered[i:i + window] = [True] * window
-            expected[r[0]] = len(own), sum(covered), b" ".join(w for w, c in zip(own, covered) if not c).decode()
+        expected = without_repeated(rows, window)
         found = remove_repeated(docs, window).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
         assert any(r.n_removed for r in found)
 
 
+def test_passages_of_two_texts_with_one_id(spark):
+    """Made-up rows: an id with two texts keeps what is new in either."""
+    p, q, r = (" ".join(f"{c}{i}" for i in range(20)) for c in "pqr")
+    rows = [(1, p), (2, p), (2, q), (3, q), (4, r), (4, f"{r} {q}"), (5, f"{q} x {r} y {p}"), (5, f"{q} x {r} y {p}")]
+    found = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect()
+    assert sorted((r.doc_id, r.kept_text) for r in found) == sorted(
+        [(1, p), (2, ""), (2, q), (3, ""), (4, r), (4, r), (5, "x y"), (5, "x y")])
+
+
+def test_passages_in_changing_order(spark):
+    """Made-up texts that are put together from the same passages, cut and joined at many places."""
+    rng = random.Random(3)
+    passages = [[f"{c}{i}" for i in range(30)] for c in "abcdef"]
+    rows = [(i, " ".join(w for _ in range(6) for w in rng.choice(passages)[rng.randint(0, 12):rng.randint(14, 30)]))
+            for i in range(60)]
+    found = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == without_repeated(rows, 12)
+
+
 def test_empty_tables(no_docs):
     assert duplicate_groups(no_docs).isEmpty()
     assert near_duplicates(no_docs).isEmpty()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.language import is_held_out
-from trafficlens.llm.words import in_slices, words_of
+from trafficlens.llm.words import in_slices, look_up, words_of
 from trafficlens.session import materialize
 
 #: Stands for the end of a text, which counts as a token.
@@ -38,14 +38,6 @@ def before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
     return out
 
 
-def look_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Place of each hash in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-    return np.where(table[at] == hashes, at, -1)
-
-
 def _log(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 

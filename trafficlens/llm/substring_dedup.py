@@ -9,10 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trafficlens.llm.words import Words, in_slices, words_of
+from trafficlens.llm.words import Words, combine, in_slices, look_up, words_of
 from trafficlens.session import materialize
 
+#: Rows are told apart by their id and a hash of their text, as two texts may have one id.
+KEY = ["id", "version"]
+
 
 class SuffixAutomaton:
     """All runs of a sequence, as states reached from the empty run."""
@@ -83,43 +88,85 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         found, text_of = found[order], text_of[order]
         new = np.ones(len(found), bool)
         new[1:] = (found[1:] != found[:-1]) | (text_of[1:] != text_of[:-1])
+        text_of = pa.array(text_of[new])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found[new].view(np.int64)), batch.column("id").take(pa.array(text_of[new]))], ["anchor", "id"])
+            [pa.array(found[new].view(np.int64)), *[batch.column(c).take(text_of) for c in KEY]], ["anchor", *KEY])
+
+
+def stretches_of(owner: np.ndarray, window: int) -> dict[int, list[tuple[int, int]]]:
+    """Word spans that hold the windows of each owner; -1 owns none. Spans that touch are one."""
+    cuts = np.flatnonzero(np.diff(owner)) + 1
+    spans: dict[int, list[tuple[int, int]]] = {}
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(owner)]):
+        if end > start and owner[start] >= 0:
+            own = spans.setdefault(int(owner[start]), [])
+            if own and start <= own[-1][1]:
+                start = own.pop()[0]
+            own.append((start, end + window - 1))
+    return spans
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], window: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The parts of each document that may occur in a reference, one row for each of its references."""
+    for batch in in_slices(batches):
+        words = words_of(batch.column("text"))
+        found, begin = anchors(words, window)
+        out = []
+        for d, shared in enumerate(batch.column("shared")):
+            shared = sorted((s["anchor"] % (1 << 64), s["first"], s["first_version"]) for s in shared.as_py())
+            references = list(dict.fromkeys(s[1:] for s in shared))
+            number = {reference: i for i, reference in enumerate(references)}
+            at = look_up(np.array([s[0] for s in shared], np.uint64), found[begin[d]:begin[d + 1]])
+            owner = np.array([*[number[s[1:]] for s in shared], -1])[at]
+            starts, ends = words.starts[words.first[d]:], words.ends[words.first[d]:]
+            for i, spans in stretches_of(owner, window).items():
+                text = b"\n".join(words.data[starts[a]:ends[b - 1]].tobytes() for a, b in spans)
+                out.append((*[batch.column(c)[d].as_py() for c in KEY], *references[i], text.decode(),
+                            [a for a, _ in spans], [b - a for a, b in spans]))
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+
+
+def apart(hashes: np.ndarray, sizes: list[int], mark: int) -> list[int]:
+    """Word hashes of successive stretches with a mark behind each, so that no run reaches across."""
+    return np.insert(hashes.astype(object), np.cumsum(sizes), mark).tolist()
 
 
 @lru_cache(maxsize=4)
-def _reference(text: str, window: int) -> tuple[SuffixAutomaton, np.ndarray]:
-    words = words_of(pa.array([text], pa.string()))
-    return SuffixAutomaton(words.hashes.tolist()), np.unique(anchors(words, window)[0])
+def _reference(text: str, sizes: tuple[int, ...]) -> SuffixAutomaton:
+    return SuffixAutomaton(apart(words_of(pa.array([text], pa.string())).hashes, sizes, -1))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Windows ``start`` of a document that its reference holds (no hash), and those that share
-    an anchor with the reference but are not in it (with their hash)."""
+    """Spans of a document whose windows its reference holds (no hash), and its other windows (with their hash)."""
     for batch in in_slices(batches):
         words = words_of(batch.column("text"))
-        found, begin = anchors(words, window)
-        whole, _ = words.ngrams(window)
+        whole = combine(words.hashes, window)
         starts, hashes, held, text_of = [], [], [], []
-        for d, reference in enumerate(batch.column("reference").to_pylist()):
-            automaton, known = _reference(reference, window)
-            own = words.hashes[words.first[d]:words.first[d + 1]].tolist()
-            inside = np.fromiter(automaton.matches(own), np.int64, len(own))[window - 1:] >= window
-            at = np.flatnonzero(inside | np.isin(found[begin[d]:begin[d + 1]], known))
-            starts.append(at)
-            held.append(inside[at])
-            hashes.append(whole[begin[d] + at])
-            text_of.append(np.full(len(at), d))
+        columns = [batch.column(c).to_pylist() for c in ("starts", "sizes", "reference", "reference_sizes")]
+        for d, (places, sizes, reference, reference_sizes) in enumerate(zip(*columns)):
+            at = int(words.first[d])
+            own = apart(words.hashes[at:words.first[d + 1]], sizes, -2)
+            inside = np.fromiter(_reference(reference, tuple(reference_sizes)).matches(own), np.int64, len(own)) >= window
+            behind = 0
+            for place, size in zip(places, sizes):
+                windows = size - window + 1
+                starts.append(place + np.arange(windows))
+                held.append(inside[behind + window - 1:behind + size])
+                hashes.append(whole[at:at + windows])
+                text_of.append(np.full(windows, d))
+                at, behind = at + size, behind + size + 1
         starts, held, hashes, text_of = map(np.concatenate, (starts, held, hashes, text_of))
         # neighbouring windows that the reference holds make up one span
         again = np.zeros(len(starts), bool)
         again[1:] = held[1:] & held[:-1] & (starts[1:] == starts[:-1] + 1) & (text_of[1:] == text_of[:-1])
         lead = np.flatnonzero(~again)
         sizes = np.diff(np.append(lead, len(starts)))
+        rows = pa.array(text_of[lead])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(text_of[lead])), pa.array(starts[lead].astype(np.int32)),
+            [*[batch.column(c).take(rows) for c in (*KEY, "first")], pa.array(starts[lead].astype(np.int32)),
              pa.array((starts[lead] + sizes - 1 + window).astype(np.int32)),
-             pa.array(hashes[lead].view(np.int64), mask=held[lead])], ["id", "start", "end", "hash"])
+             pa.array(hashes[lead].view(np.int64), mask=held[lead])], [*KEY, "first", "start", "end", "hash"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,29 +188,41 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Word spans ``id, start, end`` of windows that a document ``id, text`` with a smaller id holds.
-
-    The anchors of all windows lead each document to the first document with the
-    same anchor. The suffix automaton of that one gives matching statistics for
-    the document's words, and so the longest spans that both have. Windows that
-    share the anchor but differ from the first document are few; their hashes are
-    compared among all documents. Together they cover every window.
+    """Word spans ``id, version, start, end`` of windows that a document with a smaller id holds.
+
+    The anchors of all windows lead each document ``id, version, text`` to the first
+    document with the same anchor, its reference. Only the stretches of both around
+    shared anchors are sent to each other. The suffix automaton of the reference's
+    gives matching statistics for the document's words, and so the longest spans
+    that both have. Windows that share the anchor but differ from the reference are
+    few; their hashes are compared among all documents. Together they cover every
+    window.
     """
     kind = docs.schema["id"].dataType.simpleString()
     docs = docs.filter("id is not null and text is not null")
-    found = materialize(docs.mapInArrow(partial(_anchors, window=window), f"anchor long, id {kind}"), "anchors")
-    first = found.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    pairs = materialize(found.join(first.select("anchor", "first"), "anchor").filter("id > first")
-                        .select("id", "first").distinct(), "pairs")
-    needed = pairs.select("id").unionByName(pairs.select(F.col("first").alias("id"))).distinct()
-    texts = materialize(docs.join(needed, "id").dropDuplicates(["id"]), "candidates")
+    found = materialize(docs.mapInArrow(partial(_anchors, window=window), f"anchor long, id {kind}, version int"),
+                        "anchors")
+    first = (found.groupBy("anchor").agg(F.min(F.struct(*KEY)).alias("least"), F.max("id").alias("last"))
+             .filter("least.id < last").select("anchor", "least"))
+    shared = (found.join(first, "anchor").groupBy(*KEY).agg(F.collect_list(F.struct(
+        "anchor", F.col("least.id").alias("first"), F.col("least.version").alias("first_version"))).alias("shared")))
+    columns = (f"id {kind}, version int, first {kind}, first_version int, text string, starts array<int>, "
+               "sizes array<int>")
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    stretches = materialize(docs.join(shared, KEY).dropDuplicates(KEY)
+                            .mapInArrow(partial(_stretches, window=window, schema=schema), columns), "stretches")
+    is_reference = (F.col("id") == F.col("first")) & (F.col("version") == F.col("first_version"))
+    references = stretches.filter(is_reference).select("first", "first_version", F.col("text").alias("reference"),
+                                                       F.col("sizes").alias("reference_sizes"))
     compared = materialize(
-        pairs.join(texts, "id").join(texts.toDF("first", "reference"), "first").select("id", "text", "reference")
-        .mapInArrow(partial(_compare, window=window), f"id {kind}, start int, end int, hash long"), "spans")
-    others = compared.filter("hash is not null")
+        stretches.filter(~is_reference).join(references, ["first", "first_version"])
+        .mapInArrow(partial(_compare, window=window),
+                    f"id {kind}, version int, first {kind}, start int, end int, hash long"), "spans")
+    others = compared.filter("hash is not null").drop("first")
     least = others.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    late = others.join(least.select("hash", "first"), "hash").filter("id > first")
-    return compared.filter("hash is null").select("id", "start", "end").unionByName(late.select("id", "start", "end"))
+    late = others.join(least.select("hash", "first"), "hash")
+    return (compared.filter("hash is null").unionByName(late.select(compared.columns)).filter("id > first")
+            .select(*KEY, "start", "end"))
 
 
 def remove_repeated(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,14 +234,14 @@ def remove_repeated(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
 
     Returns ``id_col, n_words, n_removed, kept_text``, one row per input row; kept
     words are joined by one space. Null texts count as empty. Rows without an id
-    stay whole, as do rows that repeat an id and its text; an id with two
-    different texts is not allowed. An empty table gives no rows.
+    stay whole. Rows that share an id take nothing from each other, whether their
+    texts are equal or not. An empty table gives no rows.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    spans = repeated_spans(rows, window).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end"))
-                                                                     .alias("spans"))
-    return (rows.join(spans, "id", "left")
+    spans = repeated_spans(rows, window).distinct().groupBy(*KEY).agg(F.collect_list(F.struct("start", "end"))
+                                                                      .alias("spans"))
+    return (rows.join(spans, KEY, "left")
             .mapInArrow(_cut, f"id {kind}, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))
 
