@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Between stages they
 are written to the shared checkpoint folder, so a lost executor never costs more
-than the stage that is running.
+than the stage that is running. Further columns of the documents, whatever their
+names, stay with their rows up to the last stage. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -17,17 +18,19 @@ from trafficlens.llm.near_dedup import near_duplicates
 from trafficlens.llm.tokens import encode_words, tokenizer_text
 from trafficlens.session import materialize
 
-#: Column that tells rows apart while their verdicts are matched; no document column has this name.
-KEY = "_row_key"
-
 
 def text_digest(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """Add KEY, the id and a digest of the text: rows of several sources may share an id."""
-    return docs.withColumn(KEY, F.struct("doc_id", text_digest(F.col("text")).alias("digest")))
+def row_key() -> Column:
+    """The id and a digest of the text: rows of several sources may share an id."""
+    return F.struct("doc_id", text_digest(F.col("text")).alias("digest")).alias("key")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document's key, and all its columns in one, so that none of their names can clash with others."""
+    return docs.select(row_key(), F.struct("*").alias("row"))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -36,43 +39,44 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     The keys are written first: Spark then knows their size, and moves the texts
     only if there are too many keys to send to every task.
     """
-    return with_key(docs).join(materialize(dropped.select(KEY).distinct(), "dropped"), KEY, "left_anti").drop(KEY)
+    return keyed(docs).join(materialize(dropped.select("key").distinct(), "dropped"), "key", "left_anti").select("row.*")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language; fill in the language of documents that came without one."""
-    found = materialize(label_languages(with_key(docs), id_col=KEY).select(KEY, "lang_pred"), "languages")
+    """Drop texts in no language, null texts among them; fill in the language of documents that came without one."""
+    found = materialize(label_languages(docs.select(row_key(), "text", "lang"), id_col="key")
+                        .select("key", "lang_pred"), "languages")
     kept = without(docs, found.filter("lang_pred = 'und'"))
-    missing = with_key(kept.filter("lang is null"))
-    named = (missing.drop("lang").join(found.dropDuplicates([KEY]), KEY, "left")
-             .withColumnRenamed("lang_pred", "lang").select(docs.columns))
+    named = (keyed(kept.filter("lang is null")).join(found.dropDuplicates(["key"]), "key", "left")
+             .select([(F.col("lang_pred") if c == "lang" else F.col("row").getField(c)).alias(c) for c in docs.columns]))
     return kept.filter("lang is not null").unionByName(named)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the newest document of each text, once even if its row is repeated."""
     groups = materialize(duplicate_groups(docs, digest=text_digest)
-                         .select(F.struct("doc_id", "digest").alias(KEY), "kept"), "verdicts")
+                         .select(F.struct("doc_id", "digest").alias("key"), "kept"), "verdicts")
     kept = without(docs, groups.filter("not kept"))
-    again = materialize(groups.filter("kept").groupBy(KEY).count().filter("count > 1").select(KEY), "repeated")
-    once = with_key(kept).join(again, KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
+    again = materialize(groups.filter("kept").groupBy("key").count().filter("count > 1").select("key"), "repeated")
+    once = keyed(kept).join(again, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
     return without(kept, again).unionByName(once)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return without(docs, near_duplicates(with_key(docs), id_col=KEY).filter("not kept"))
+    """Keep one document of each group of near copies; texts without words are no copies of each other."""
+    return without(docs, near_duplicates(docs.select(row_key(), "text"), id_col="key").filter("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights.
 
-    Rows that share both id and text share the largest number of repeats.
+    Rows that share both id and text share the largest number of repeats. Texts
+    without words are left out.
     """
-    repeats = mix_sources(with_key(docs), id_col=KEY).groupBy(KEY).agg(F.max("repeats").alias("_repeats"))
-    return (with_key(docs).join(repeats, KEY)
-            .select("*", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int"))).alias("_turn"))
-            .select(docs.columns))
+    repeats = (mix_sources(docs.select(row_key(), "text", "source"), id_col="key")
+               .groupBy("key").agg(F.max("repeats").cast("int").alias("repeats")))
+    return (keyed(docs).join(repeats, "key")
+            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
