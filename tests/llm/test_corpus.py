@@ -74,6 +74,7 @@ def test_shards_of_odd_rows(docs, no_docs, rows):
 
 
 def test_pipeline(spark, docs, no_docs, scratch_dir, rows):
+    docs = docs.select("*", *[F.lit(n).alias(n) for n in ("lang_pred", "row", "col", "digest", "repeats", "odd.name")])
     docs.unionByName(docs.filter("doc_id = 1")).write.parquet(f"{scratch_dir}/documents.parquet")
     stage = spark.read.parquet(f"{scratch_dir}/documents.parquet")
     sizes = []
