@@ -16,7 +16,7 @@ from trafficlens.session import materialize
 
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(1)
-SLICE = 8 << 20
+SLICE = 4 << 20
 #: Tokens of the texts that are scored together with one table of their words.
 GROUP_TOKENS = 4_000_000
 
@@ -262,7 +262,8 @@ def class_model_scores(docs: DataFrame, learn: Column | None = None, classes: in
 
     groups = 1 + int(totals.sum()) // GROUP_TOKENS
     dealt = rows.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups))).repartition(groups, "group")
-    wanted = dealt.select("group", "text").mapInArrow(_distinct, "group long, word long").distinct()
+    # all columns of the dealt texts, so that both uses read one shuffle
+    wanted = dealt.mapInArrow(_distinct, "group long, word long").distinct()
     known = wanted.join(lexicon, "word")
     coded = materialize(
         dealt.groupBy("group").cogroup(known.groupBy("group"))
