@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from trafficlens.llm import near_dedup
 from trafficlens.llm.components import connected_components
 from trafficlens.llm.exact_dedup import duplicate_groups
 from trafficlens.llm.near_dedup import near_duplicates
@@ -78,6 +79,22 @@ def test_copies_of_one_text_meet_through_it(spark):
     assert {r.component_id for r in found} == {102}
 
 
+def test_links_that_leaders_miss_are_found(spark, monkeypatch):
+    """Made-up forms, filled in differently: they share buckets, but only twins are similar enough."""
+    rng = random.Random(1)
+
+    def filled(form, fields, mark):
+        changed = rng.sample(range(300), fields)
+        return [f"{mark}x{i}" if i in changed else w for i, w in enumerate(form)]
+
+    forms = [filled([f"w{i}" for i in range(300)], 7, f"a{k}") for k in range(400)]
+    forms += [filled(forms[k], 6, f"b{k}") for k in range(15)]
+    rows = [(i, " ".join(form), None) for i, form in enumerate(forms)]
+    monkeypatch.setattr(near_dedup, "may_be_similar", lambda percent: F.lit(False))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, lang string"), width=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == similar_components(rows, 4)
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (200, 201), (201, 200)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()

@@ -25,6 +25,8 @@ LONG_BITS = 512
 LONG = [f"long{i}" for i in range(LONG_BITS // 64)]
 #: Members of a bucket that all others are compared with in one round.
 LEADERS = 4
+#: Counters that tell frequent shingles from rare ones; shingles of equal hash remainder share one.
+COUNTERS = 1 << 18
 
 
 def shingles(words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +105,75 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                                          ["id", *PARITY, *LONG])
 
 
-def may_be_similar(percent: int) -> Column:
-    """False for sets ``n`` and ``other_n`` large whose sketches show that they aren't similar enough."""
-    def differ(names: list[str]) -> Column:
-        return reduce(add, [F.bit_count(F.col(n).bitwiseXOR(F.col(f"other_{n}"))) for n in names])
+def _differ(names: list[str]) -> Column:
+    return reduce(add, [F.bit_count(F.col(n).bitwiseXOR(F.col(f"other_{n}"))) for n in names])
+
 
+def can_be_similar(percent: int) -> Column:
+    """False only for sets ``n`` and ``other_n`` large that surely aren't similar enough."""
     # sets of this similarity differ in so many members at most, and so in no more parity bits
-    close = (100 + percent) * differ(PARITY) <= (100 - percent) * (F.col("n") + F.col("other_n"))
+    return (100 + percent) * _differ(PARITY) <= (100 - percent) * (F.col("n") + F.col("other_n"))
+
+
+def may_be_similar(percent: int) -> Column:
+    """False for sets ``n`` and ``other_n`` large whose sketches show that they aren't similar enough."""
     # MinHash bits of sets at the threshold stray by four deviations from their mean once in 30,000 times
     share = (1 - percent / 100) / 2
     most = LONG_BITS * share + 4 * (LONG_BITS * share * (1 - share)) ** 0.5
-    return close & ((F.least("n", "other_n") < PARITY_BITS) | (differ(LONG) <= most))
+    return can_be_similar(percent) & ((F.least("n", "other_n") < PARITY_BITS) | (_differ(LONG) <= most))
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(COUNTERS, np.int64)
+    for batch in in_slices(batches):
+        values, _ = shingles(words_of(batch.column("text"), lower=True), width)
+        seen += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    some = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["counter", "seen"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, seen) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, as many as it takes to share one with every similar set."""
+    for batch in in_slices(batches):
+        values, first = shingles(words_of(batch.column("text"), lower=True), width)
+        size = np.diff(first)
+        owner = np.repeat(np.arange(len(batch)), size)
+        order = np.lexsort((values, seen.value[(values % np.uint64(COUNTERS)).astype(np.int64)], owner))
+        place = np.arange(len(values)) - first[owner]
+        # two similar sets share at least this part of the larger one
+        kept = 100 * (size[owner] - place) >= percent * size[owner]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(owner[kept])), pa.array(values[order][kept].view(np.int64)),
+             pa.array(place[kept])], ["id", "shingle", "place"])
+
+
+def sharing_rare_shingles(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs of ``members`` (``id, n, component``) of different components that can be similar, and others.
+
+    Similar sets share one of their rarest shingles, whatever order all sets agree on; frequent
+    passages come last in it, so that texts which have only those in common don't meet.
+    Of each shingle, pairs inside its largest component are never formed.
+    """
+    kind = members.schema["id"].dataType.simpleString()
+    texts = texts.join(members.select("id"), "id", "left_semi")
+    counted = (texts.mapInArrow(partial(_frequencies, width=width), "counter long, seen long")
+               .groupBy("counter").agg(F.sum("seen").alias("seen")).toArrow())
+    seen = np.zeros(COUNTERS, np.int64)
+    seen[counted["counter"].to_numpy()] = counted["seen"].to_numpy()
+    seen = members.sparkSession.sparkContext.broadcast(seen)
+    rare = materialize(texts.mapInArrow(partial(_rarest, width=width, percent=percent, seen=seen),
+                                        f"id {kind}, shingle long, place long").join(members, "id"), "rare_shingles")
+    shared = (rare.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+              .groupBy("shingle").agg(F.max_by("component", "members").alias("main"), F.count("*").alias("components"))
+              .filter("components > 1").select("shingle", "main"))
+    rare = rare.join(shared, "shingle")
+    others = rare.filter(F.col("component") != F.col("main")).select(
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("n", "component", "place")], F.col("id").alias("other"))
+    # from the first shingle that two similar sets share on, each has as many left as they have to share
+    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    return rare.join(others, "shingle").filter(
+        (F.col("component") != F.col("other_component"))
+        & ((100 + percent) * left >= percent * (F.col("n") + F.col("other_n"))))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -157,7 +217,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, groups:
     with the member that has most links so far, which finds the text that the others
     were made from. Members of buckets that still hold several components go on in rounds:
     each is compared with a few new leaders of other components, unless bit sketches show that
-    the sets differ too much, until a round finds no link. All links are confirmed on full sets.
+    the sets differ too much, until a round finds no link. The members of buckets that even then
+    hold several components are compared exactly: all pairs of them that share a rare shingle, which
+    every similar pair does. All links are confirmed on full sets.
 
     Returns ``id_col, n_shingles, component_id, kept``, one row per input row;
     component_id is the smallest id reachable. Texts without words and null texts
@@ -229,15 +291,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, groups:
                               .groupBy("component").agg(F.min("to").alias("to")), "nearest")
         open_ = materialize(still_split(open_.join(nearest, "component", "left").select(
             "key", "id", "n", F.coalesce("to", "component").alias("component"))), "open")
+    # leaders can miss a link between two others, so the rest is compared in full
+    tied = None
+    if bridges is not None:
+        tied = materialize(connected_components(bridges), "components").toDF("component", "tied")
+        open_ = still_split(open_.join(tied, "component", "left").select(
+            "key", "id", "n", F.coalesce("tied", "component").alias("component")))
+    rest = materialize(open_.select("id", "n", "component").distinct(), "rest")
+    met = pairs_of(sharing_rare_shingles(rest, texts, width, percent), "n", "component")
+    close = (met.join(sketches.withColumnRenamed("id", "a"), "a").join(others, "b").filter(can_be_similar(percent))
+             .select("a", "b", "component", "other_component"))
+    late = materialize(confirm(close, texts, width, percent).select(
+        F.col("component").alias("a"), F.col("other_component").alias("b")).distinct(), "bridges")
+    if not late.isEmpty():
+        bridges = late if bridges is None else bridges.unionByName(late)
+        tied = materialize(connected_components(bridges), "components").toDF("component", "tied")
     reached = (rows.filter("n > 0").groupBy("n", "key1", "key2").agg(F.min("id").alias("id"))
                .join(placed, "id", "left")
-               .select("n", "key1", "key2", F.coalesce("component", "id").alias("component_id")))
-    if bridges is not None:
-        final = materialize(connected_components(bridges), "components").toDF("component_id", "component")
-        reached = (reached.join(final, "component_id", "left")
-                   .select("n", "key1", "key2", F.coalesce("component", "component_id").alias("component_id")))
+               .select("n", "key1", "key2", F.coalesce("component", "id").alias("component")))
+    if tied is not None:
+        reached = (reached.join(tied, "component", "left")
+                   .select("n", "key1", "key2", F.coalesce("tied", "component").alias("component")))
     found = (rows.filter("n > 0").join(reached, ["n", "key1", "key2"])
-             .select("id", "n", "component_id")
+             .select("id", "n", F.col("component").alias("component_id"))
              .unionByName(rows.filter("n = 0").select("id", "n", F.col("id").alias("component_id"))))
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
