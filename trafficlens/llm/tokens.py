@@ -12,6 +12,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 RARE_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: The table of a task starts anew beyond this many pieces, which bounds its memory.
 MAX_PIECES = 1_000_000
+#: Words encoded at once; what the tokenizer returns for a word takes far more memory than its ids.
+AT_ONCE = 5_000
 
 
 def tokenizer_text(folder: str | None, name: str) -> str:
@@ -78,19 +81,27 @@ def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]
 
 # --- encoding and decoding ---------------------------------------------------------------------
 
+def word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of one word after the other, and how many each word has."""
+    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(words), AT_ONCE):
+        found = [e.ids for e in tokenizer.encode_batch(words[start:start + AT_ONCE], add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32, sizes[-1].sum()))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], content) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(content.value)
     pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
     table = None
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, limit=2 << 20):
         if table is None or len(table) > MAX_PIECES:
             table, ids, ends = PieceTable(), np.zeros(0, np.int32), np.zeros(1, np.int64)
         words = words_of(batch.column("text"))
         numbers, new = table.find(words.hashes)
-        encoded = [e.ids for e in tokenizer.encode_batch(
-            strings(words.data, words.starts[new], words.ends[new]), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.concatenate([ids, np.fromiter((i for e in encoded for i in e), np.int32, sizes.sum())])
+        added, sizes = word_ids(tokenizer, strings(words.data, words.starts[new], words.ends[new]))
+        ids = np.concatenate([ids, added])
         ends = np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
         # join back by position: the ids of word after word
         start, size = ends[numbers], ends[numbers + 1] - ends[numbers]

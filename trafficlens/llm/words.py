@@ -141,3 +141,5 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    # the process may now wait for long, beside others that need the memory
+    release_memory()
