@@ -1,10 +1,11 @@
 """Keyed running counters on streams, kept in Structured Streaming state.
 
-The counter of each key lives in the state store (checkpointed with the
-query), so a restarted query continues from the stored counts. Within a
-micro-batch a key's rows are numbered in arrival order; rows reach the state
-function in several Arrow batches and in no particular order, so they are
-concatenated and sorted first. Only the count is stored, never rows.
+The counters live in the state store (checkpointed with the query), so a
+restarted query continues from the stored counts. Many keys share one group,
+because a call of the state function costs far more than counting a few rows.
+Within a micro-batch a key's rows are numbered in arrival order; rows reach the
+state function in several Arrow batches and in no particular order, so they are
+concatenated and sorted first. Only the counts are stored, never rows.
 """
 
 from __future__ import annotations
@@ -12,22 +13,33 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trafficlens.operators.ordering import ARRIVAL_ORDER
 
-STATE_SCHEMA = T.StructType([T.StructField("count", T.LongType())])
+#: The counts of a group's keys, as an Arrow table.
+STATE_SCHEMA = T.StructType([T.StructField("counts", T.BinaryType())])
+
+
+def _packed(table: pd.DataFrame) -> bytes:
+    table, out = pa.Table.from_pandas(table, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
 
 
 def running_count_stream(events: DataFrame, keys: Sequence[str], carry: Sequence[str],
                          out: str = "running_count",
-                         order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+                         order_cols: Sequence[str] = ARRIVAL_ORDER, groups: int = 512) -> DataFrame:
     """One output row per event with the number of events of its key so far.
 
     ``carry`` columns are passed through; ``order_cols`` order events within a
-    micro-batch (the source delivers batches in arrival order).
+    micro-batch (the source delivers batches in arrival order). The keys are dealt
+    to ``groups`` groups, a number that has to stay the same when the query restarts.
     """
     keys, carry, order_cols = list(keys), list(carry), list(order_cols)
     in_schema = events.schema
@@ -36,19 +48,24 @@ def running_count_stream(events: DataFrame, keys: Sequence[str], carry: Sequence
                               + [T.StructField(out, T.LongType())])
     columns = [f.name for f in out_schema.fields]
 
-    def count(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
+    def count(group: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
               ) -> Iterator[pd.DataFrame]:
         frames = [p for p in pdfs if len(p)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order_cols, kind="stable")
-        start = state.get[0] if state.exists else 0
-        rows[out] = start + pd.RangeIndex(1, len(rows) + 1).to_numpy(dtype="int64")
-        state.update((int(rows[out].iloc[-1]),))
+        rows = pd.concat(frames).sort_values(order_cols, kind="stable", ignore_index=True)
+        rows[out] = rows.groupby(keys, dropna=False).cumcount() + 1
+        counts = rows[[*keys, out]]
+        if state.exists:
+            before = pa.ipc.open_stream(state.get[0]).read_pandas()
+            rows[out] += rows[keys].merge(before, "left", keys)[out].fillna(0).astype("int64")
+            counts = pd.concat([before, rows[[*keys, out]]])
+        state.update((_packed(counts.groupby(keys, dropna=False, as_index=False)[out].max()),))
         yield rows[columns]
 
     needed = list(dict.fromkeys(carry + keys + order_cols))
-    return events.select(*needed).groupBy(*keys).applyInPandasWithState(
+    group = F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("__group")
+    return events.select(*needed, group).groupBy("__group").applyInPandasWithState(
         count, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -96,8 +113,6 @@ def count_or_time_trigger_stream(events: DataFrame, *, every: int = 3, window_se
     sum; an event-time timeout at the window end flushes the remainder. Run in
     ``append`` mode.
     """
-    from pyspark.sql import functions as F
-
     size_us = window_seconds * 1_000_000
     rows = (events.withWatermark(time_col, "0 seconds")
                   .withColumn("window_start", F.timestamp_micros(
