@@ -153,3 +153,15 @@ def test_line_ends_are_not_part_of_numbers_or_addresses(spark):
 
 def test_single_quoted_text_is_not_json(spark):
     assert _one(spark, "{'hostname': 'h'}", lambda t: [parse_object(t, LOG_SCHEMA).alias("x")]).x is None
+
+
+def test_decoded_texts_are_parsed_once(spark):
+    from trafficlens.functions.json import decode_objects
+
+    texts = spark.createDataFrame([(1, '{"a": "x"}'), (2, "null"), (3, "[1]"), (4, None), (5, '{"b": "y"}'), (6, "{}")],
+                                  "n int, value string").repartition(2)
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    found = decode_objects(texts, "value", schema, keep=["n"])
+    assert sorted(map(tuple, found.collect())) == [(1, "x", None), (5, None, "y"), (6, None, None)]
+    used = found.where("a like 'x%' or b = 'y'").selectExpr("concat(a, b)", "upper(a)")
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1

@@ -18,14 +18,25 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     object followed by other text all give NULL, so callers can drop them with
     a single ``isNotNull`` filter.
     """
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit(f',"{END}":0}}'))
-    parsed = F.from_json(wrapped, T.StructType([T.StructField("object", schema), T.StructField(END, T.IntegerType())]),
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return _object_in(_wrapped(text, schema))
+
+
+def _object_in(parsed: Column) -> Column:
     return F.when(parsed[END] == 0, parsed["object"])
 
 
+def _wrapped(text: Column, schema: T.StructType) -> Column:
+    wrapped = F.concat(F.lit('{"object":'), text, F.lit(f',"{END}":0}}'))
+    return F.from_json(wrapped, T.StructType([T.StructField("object", schema), T.StructField(END, T.IntegerType())]),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
 def decode_objects(df: DataFrame, text_col: str, schema: T.StructType,
                    keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Rows of ``df`` whose ``text_col`` is a JSON object, fields flattened."""
-    parsed = df.select(*keep, parse_object(F.col(text_col), schema).alias("__obj"))
-    return parsed.where(F.col("__obj").isNotNull()).select(*keep, "__obj.*")
+    """Rows of ``df`` whose ``text_col`` is a JSON object, fields flattened.
+
+    Each text is parsed once: columns that come from a generator are never put
+    back into later expressions as the parsing that they came from.
+    """
+    objects = F.transform(F.array(_wrapped(F.col(text_col), schema)), _object_in)
+    return df.select(*keep, F.inline(F.array_compact(objects)))
