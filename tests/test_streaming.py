@@ -182,3 +182,19 @@ def test_owner_lookup_stream_equals_batch(spark, data_root, scratch_dir):
     got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
     exp = Counter(tuple(r) for r in domain_user_live_lookup(spark, data).collect())
     assert got == exp and len(loads) >= 1
+
+
+def test_running_counts_of_many_keys_in_one_group_survive_a_restart(spark, scratch_dir):
+    from trafficlens.streaming.stateful import run_to_parquet, running_count_stream
+
+    schema, seen, expected = "k string, n long", {}, []
+    for part in ([("a", 1), (None, 2), ("a", 3), ("b", 4)], [("a", 5), (None, 6), ("c", 7), ("b", 8), ("b", 9)]):
+        for k, n in part:
+            seen[k] = seen.get(k, 0) + 1
+            expected.append((k, n, seen[k]))
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{scratch_dir}/topic")
+        events = spark.readStream.schema(schema).parquet(f"{scratch_dir}/topic")
+        run_to_parquet(running_count_stream(events, ["k"], ["k", "n"], order_cols=["n"], groups=2),
+                       f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint")
+    found = spark.read.parquet(f"{scratch_dir}/counts").select("k", "n", "running_count").orderBy("n").collect()
+    assert [tuple(r) for r in found] == expected
