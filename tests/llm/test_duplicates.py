@@ -95,6 +95,17 @@ def test_links_that_leaders_miss_are_found(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == similar_components(rows, 4)
 
 
+def test_buckets_of_a_group_agree_on_few_leaders(spark):
+    """A made-up group of 400 texts: each of its 60 buckets holds another half of them."""
+    rng = random.Random(5)
+    members = spark.createDataFrame([(key, i, 50, i) for key in range(60) for i in rng.sample(range(400), 200)],
+                                    "key long, id long, n long, component long")
+    rounds = [near_dedup.new_leaders(members, number) for number in (0, 1)]
+    led = [{r.lead.id for r in leaders.collect()} for leaders in rounds]
+    assert all(leaders.count() == 60 * near_dedup.LEADERS for leaders in rounds)
+    assert max(map(len, led)) <= 12 * near_dedup.LEADERS and len(led[0] & led[1]) < len(led[0]) / 2
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (200, 201), (201, 200)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()

@@ -25,6 +25,8 @@ LONG_BITS = 512
 LONG = [f"long{i}" for i in range(LONG_BITS // 64)]
 #: Members of a bucket that all others are compared with in one round.
 LEADERS = 4
+#: Part of the components that a round of leaders has to tie for another one to be worth its pairs.
+WORTH_A_ROUND = 0.1
 #: Counters that tell frequent shingles from rare ones; shingles of equal hash remainder share one.
 COUNTERS = 1 << 18
 
@@ -200,6 +202,16 @@ def shared_tables(classes: DataFrame, groups: int) -> DataFrame:
     return tables.join(common, "key")
 
 
+def new_leaders(members: DataFrame, number: int) -> DataFrame:
+    """A few leaders ``lead`` of each bucket ``key``, others in each round ``number``.
+
+    The buckets of a group mostly agree on them, so the pairs of members and leaders stay few.
+    """
+    part = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(LEADERS))
+    return members.groupBy("key", part.alias("part")).agg(
+        F.max_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(number), "id")).alias("lead")).drop("part")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, groups: int = 10, hashes: int = 3,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of ``percent`` or more.
@@ -217,9 +229,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, groups:
     with the member that has most links so far, which finds the text that the others
     were made from. Members of buckets that still hold several components go on in rounds:
     each is compared with a few new leaders of other components, unless bit sketches show that
-    the sets differ too much, until a round finds no link. The members of buckets that even then
-    hold several components are compared exactly: all pairs of them that share a rare shingle, which
-    every similar pair does. All links are confirmed on full sets.
+    the sets differ too much, for as long as a round ties many components. The members of buckets that
+    even then hold several components are compared exactly: all pairs of them that share a rare shingle,
+    which every similar pair does. So further rounds would find nothing that this doesn't, and cost
+    a pair for each member and leader. All links are confirmed on full sets.
 
     Returns ``id_col, n_shingles, component_id, kept``, one row per input row;
     component_id is the smallest id reachable. Texts without words and null texts
@@ -272,11 +285,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, groups:
     others = sketches.toDF("b", *[f"other_{n}" for n in PARITY + LONG])
     bridges = None
     for number in count():
-        # each bucket has leaders of its own in each round, so a text meets many others in its tables
-        part = F.pmod(F.xxhash64("id", "key", F.lit(number)), F.lit(LEADERS))
-        leaders = open_.groupBy("key", part.alias("part")).agg(
-            F.max_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(number), "key", "id")).alias("lead"))
-        met = pairs_of(open_.join(leaders, "key").filter(F.col("component") != F.col("lead.component")).select(
+        led_by = open_.join(new_leaders(open_, number), "key").filter(F.col("component") != F.col("lead.component"))
+        met = pairs_of(led_by.select(
             "id", "n", "component", F.col("lead.id").alias("other"), F.col("lead.n").alias("other_n"),
             F.col("lead.component").alias("other_component")), "n", "component")
         close = (met.join(sketches.withColumnRenamed("id", "a"), "a").join(others, "b").filter(may_be_similar(percent))
@@ -289,6 +299,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, groups:
         # tying each component to its smallest neighbour is enough to go on; what is left apart is tied below
         nearest = materialize(late.select(F.greatest("a", "b").alias("component"), F.least("a", "b").alias("to"))
                               .groupBy("component").agg(F.min("to").alias("to")), "nearest")
+        if nearest.count() < WORTH_A_ROUND * open_.select("component").distinct().count():
+            break
         open_ = materialize(still_split(open_.join(nearest, "component", "left").select(
             "key", "id", "n", F.coalesce("to", "component").alias("component"))), "open")
     # leaders can miss a link between two others, so the rest is compared in full
