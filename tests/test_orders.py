@@ -91,3 +91,11 @@ def test_split_tokens_drops_trailing_empties(spark):
     df = spark.createDataFrame([("a,,b,,",), (",,",), ("x",), ("a,,\n",), ("",), (",",), ("\n",)], "value string")
     got = [r[0] for r in df.select(split_tokens(df.value)).collect()]
     assert got == [["a", "", "b"], [], ["x"], ["a", "", "\n"], [""], [], ["\n"]]
+
+
+def test_changes_are_parsed_once(spark):
+    """A made-up order: the filters and all columns share one parsing of its text."""
+    value = json.dumps({"table": "order_info", "data": {"order_id": "o1", "catagory": 2, "order_time": 5}})
+    found = decode_changes(spark.createDataFrame([(0, 1, datetime(2026, 3, 2), value)], CDC_SCHEMA).repartition(2))
+    assert [(r.is_order, r.order_id, r.catagory, r.event_ms) for r in found.collect()] == [(True, "o1", 2, 5)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1

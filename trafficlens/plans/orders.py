@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.functions.json import parse_object
+from trafficlens.functions.json import decode_objects
 from trafficlens.operators.lateness import arrival_struct, two_input_watermarks
 from trafficlens.operators.windows import floor_to, ts_floor
 from trafficlens.plans.order_enrichment import Rules, enrich_step
@@ -53,12 +53,11 @@ def decode_changes(records: DataFrame) -> DataFrame:
     Malformed envelopes, rows of other tables, orders without ``order_time``
     and categories without ``catagory_id`` are dropped.
     """
-    env = records.select(*KAFKA_COLS, parse_object(F.col("value"), ENVELOPE_SCHEMA).alias("e"))
-    table = F.col("e.table")
-    is_order = table.startswith(ORDER_TABLE_PREFIX) & F.col("e.data.order_time").isNotNull()
-    is_cat = (table == CATEGORY_TABLE) & F.col("e.data.catagory_id").isNotNull()
-    rows = env.where(F.col("e").isNotNull() & (is_order | is_cat)).select(
-        *KAFKA_COLS, is_order.alias("is_order"), "e.data.*")
+    env = decode_objects(records, "value", ENVELOPE_SCHEMA, keep=KAFKA_COLS)
+    table = F.col("table")
+    is_order = table.startswith(ORDER_TABLE_PREFIX) & F.col("data.order_time").isNotNull()
+    is_cat = (table == CATEGORY_TABLE) & F.col("data.catagory_id").isNotNull()
+    rows = env.where(is_order | is_cat).select(*KAFKA_COLS, is_order.alias("is_order"), "data.*")
     event = F.when(F.col("is_order"), F.col("order_time")).otherwise(F.col("catagory_time"))
     return rows.withColumn("event_ms", event)
 

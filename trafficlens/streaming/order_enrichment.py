@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.plans.order_enrichment import Rules, Waiting, enrich_step, still_needed
 from trafficlens.plans.orders import decode_changes
+from trafficlens.session import materialize
 from trafficlens.streaming.store import BatchStore
 
 NAMED_ORDERS = ("order_id string, id int, catagory int, money decimal(18,2), order_time long, catagory_name string, "
@@ -35,7 +36,8 @@ def order_enrichment_job(store: BatchStore, rules: Rules = Rules()) -> Callable[
         if batch_id <= last or batch.isEmpty():
             return
         before = attempt and Waiting(store.state(attempt, "orders"), store.state(attempt, "categories"), **times)
-        changes = decode_changes(batch)
+        # several passes follow, so the texts are decoded once and not in each
+        changes = materialize(decode_changes(batch), "changes")
         event = F.col("event_ms")
         latest = changes.agg(F.max(F.when(F.col("is_order"), event)).alias("order_ms"),
                              F.max(F.when(~F.col("is_order"), event)).alias("category_ms")).first().asDict()
