Trigger sums: number the events of a window in one pass

Symptom: count_or_time_trigger_sum shuffled 141 MB and read its 37 MB table twice (1.2 million events).
Evidence: The plan had 5 exchanges: rows twice by domain, window and arrival slice, slice totals twice, and groups of three. A five-second window always lies within one ten-second slice, so the totals were never needed.
Fix: running_aggregate can take all rows of a key through one window, and the job does so for windows no longer than a slice; grouping into threes then uses the same partitioning. Longer windows are still cut into slices.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 422 -> 215 s, shuffle 1.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.15 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 1120 -> 595 s, shuffle 7.25 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.91 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 342 -> 205 s, shuffle 1.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.15 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -20,7 +20,8 @@ scan:
 No step sorts the whole input in one task: the largest group a task sees is
 one key's rows within one bucket, or one key's bucket totals (bounded by the
 time span, not by the data). A hot key therefore spreads over as many tasks
-as it has buckets.
+as it has buckets. Keys that last no longer than a slice themselves need none of
+this: with ``whole_keys`` one window per key is enough.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from trafficlens.session import materialize
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
+SLICE_SECONDS = 10
 
 _BUCKET = "__arrival_bucket"
 _KEY = "__scan_key"
@@ -62,10 +64,11 @@ def running_aggregate(
     inclusive: bool = True,
     order_cols: Sequence[str] = ARRIVAL_ORDER,
     time_col: str = "kafka_ts",
-    grain_seconds: int = 10,
+    grain_seconds: int = SLICE_SECONDS,
     buckets_per_group: int = 360,
     bucket: Column | None = None,
     hot_slice_rows: int | None = None,
+    whole_keys: bool = False,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in arrival order.
 
@@ -81,8 +84,18 @@ def running_aggregate(
     burst) is split further by millisecond of ``time_col``: the hot slices
     are found with one counting pass and joined to the rows, which get
     sub-buckets that still follow arrival order.
+
+    With ``whole_keys``, all rows of a key go through one window. This shuffles
+    the rows once, by the keys, and later groupings by the keys need no further
+    shuffle. It is meant for keys whose rows lie close together in time, such as
+    a domain within a window of a few seconds.
     """
     keys = list(keys)
+    frame_end = Window.currentRow if inclusive else -1
+    if whole_keys:
+        w_key = (Window.partitionBy(*keys).orderBy(*order_cols)
+                 .rowsBetween(Window.unboundedPreceding, frame_end))
+        return df.withColumns({n: _agg(k, e).over(w_key) for n, (k, e) in measures.items()})
     grain_us = int(grain_seconds * 1_000_000)
     source, sub = df, 1
     if bucket is None:
@@ -99,7 +112,6 @@ def running_aggregate(
     part = [_KEY, _BUCKET]
 
     # (2) running value within the (key, bucket) group
-    frame_end = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*part).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, frame_end))
     w_all = Window.partitionBy(*part)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.operators.ordering import running_aggregate, running_count
+from trafficlens.operators.ordering import SLICE_SECONDS, running_aggregate, running_count
 from trafficlens.operators.windows import ts_floor
 from trafficlens.sources.tables import read_table
 
@@ -77,9 +77,9 @@ def traffic_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "traffic_sum")
 
 
-def _numbered_groups(rows: DataFrame, keys: list[str], size: int, out: str) -> DataFrame:
+def _numbered_groups(rows: DataFrame, keys: list[str], size: int, out: str, **kwargs) -> DataFrame:
     """Number each key's rows in arrival order and cut them into groups of ``size``."""
-    numbered = running_count(rows, "__n", keys=keys)
+    numbered = running_count(rows, "__n", keys=keys, **kwargs)
     return numbered.withColumn(out, F.expr(f"(__n - 1) div {size} + 1"))
 
 
@@ -107,7 +107,9 @@ def count_or_time_trigger_sum(spark: SparkSession, data_dir: str, every: int = 3
     events, and one for the remainder when the window ends."""
     rows = access_events(spark, data_dir).withColumn(
         "window_start", ts_floor(F.col("kafka_ts"), window_seconds))
-    groups = _numbered_groups(rows, ["domain", "window_start"], every, "firing_no")
+    # a short window is no longer than an arrival slice, so its rows need not be cut again
+    groups = _numbered_groups(rows, ["domain", "window_start"], every, "firing_no",
+                              whole_keys=window_seconds <= SLICE_SECONDS)
     return groups.groupBy("domain", "window_start", "firing_no").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("traffic").alias("traffic_sum"))
 
