@@ -63,3 +63,29 @@ def test_trigger_sums_shuffle_the_rows_once(spark, store):
     found = traffic_running.count_or_time_trigger_sum(spark, store([]))
     assert _shuffles(found) == 1
     assert found.count() == 0
+
+
+def _row_numbers(rows, key):
+    seen = defaultdict(int)
+    for r in sorted(rows, key=_arrival):
+        seen[key(r)] += 1
+        yield (*r[:2], *key(r), seen[key(r)])
+
+
+def test_row_numbers_match_brute_force_with_and_without_busy_pairs(spark, store):
+    few, many = _events(400), _events(400, seed=6)
+    quiet = [(*r[:3], f"{r[3]}{i % 97}" if r[3] else None, f"10.0.1.{i}", r[5]) for i, r in enumerate(many)]
+    # the pairs of the first half hold dozens of rows, those of the second half one each
+    rows = few + [(r[0], r[1] + 10_000, *r[2:]) for r in quiet]
+    found = traffic_running.domain_ip_row_number(spark, store(rows))
+    assert "Union" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, _row_numbers(rows, lambda r: r[3:5])))
+
+
+@pytest.mark.parametrize("pairs", [0, 3000])
+def test_row_numbers_of_quiet_pairs_shuffle_the_rows_once(spark, store, pairs):
+    base = datetime(2026, 3, 2)
+    rows = [(0, i, base + timedelta(seconds=i), f"d{i % 7}", f"ip{i % 1500}", 1) for i in range(pairs)]
+    found = traffic_running.domain_ip_row_number(spark, store(rows))
+    assert _shuffles(found) <= 1
+    assert sorted(map(tuple, found.collect())) == sorted(_row_numbers(rows, lambda r: r[3:5]))

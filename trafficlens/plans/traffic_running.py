Row numbers per domain and address: cut only busy pairs by time

Symptom: domain_ip_row_number shuffled 181 MB for a 37 MB table (1.2 million events).
Evidence: Nearly every pair of domain and client address has one or two rows. Cutting each pair into arrival slices gave as many slice totals as rows; these were shuffled twice more and joined back, and the rows were shuffled twice.
Fix: A counting pass finds pairs with over half of a partition's even share of the rows. Only those are still cut into slices; the rows of any other pair go through one window.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 372 -> 203 s, shuffle 1.90 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 1527 -> 607 s, shuffle 11.23 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.87 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 1 GB of input CPU 443 -> 188 s, shuffle 1.90 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -38,7 +38,8 @@ def behavior_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_ip_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival-order row number of each event within its (domain, client IP) pair."""
-    out = running_count(access_events(spark, data_dir), "row_num", keys=["domain", "client_ip"])
+    out = running_count(access_events(spark, data_dir), "row_num", keys=["domain", "client_ip"],
+                        busy_apart=True)
     return out.select("kafka_partition", "kafka_offset", "domain", "client_ip", "row_num")
 
 
