@@ -89,3 +89,30 @@ def test_row_numbers_of_quiet_pairs_shuffle_the_rows_once(spark, store, pairs):
     found = traffic_running.domain_ip_row_number(spark, store(rows))
     assert _shuffles(found) <= 1
     assert sorted(map(tuple, found.collect())) == sorted(_row_numbers(rows, lambda r: r[3:5]))
+
+
+def _pair_averages(rows):
+    values = defaultdict(list)
+    for r in sorted(rows, key=_arrival):
+        values[r[3]].append(r[5])
+    for domain, v in values.items():
+        for i in range(0, len(v) - 1, 2):
+            known = None not in v[i:i + 2]
+            yield domain, i // 2 + 1, int((v[i] + v[i + 1]) / 2) if known else None
+
+
+def test_pair_averages_match_brute_force_with_and_without_busy_domains(spark, store):
+    few = _events(500)
+    rows = few + [(r[0], r[1] + 10_000, r[2], f"quiet{i % 90}", *r[4:]) for i, r in enumerate(_events(300, seed=8))]
+    found = traffic_running.pair_average_state(spark, store(rows))
+    assert "Union" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, _pair_averages(rows)))
+
+
+@pytest.mark.parametrize("events", [0, 3000])
+def test_pair_averages_of_quiet_domains_shuffle_the_rows_once(spark, store, events):
+    base = datetime(2026, 3, 2)
+    rows = [(0, i, base + timedelta(seconds=i), f"d{i % 1000}", None, i % 11 - 5) for i in range(events)]
+    found = traffic_running.pair_average_state(spark, store(rows))
+    assert _shuffles(found) <= 1
+    assert sorted(map(tuple, found.collect())) == sorted(_pair_averages(rows))

Pair averages: cut only busy domains by time

Symptom: pair_average_state shuffled 105 MB for a 37 MB table (1.2 million events).
Evidence: Most domains have fewer events than there are ten-second slices, so cutting each domain by slice gave a million slice totals for 1.2 million rows. These were shuffled twice and joined back, and the rows were shuffled twice.
Fix: Only domains with over half of a partition's even share of the rows are cut into slices; the events of any other domain go through one window. Where no domain is busy, that leaves a single shuffle of the events.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 388 -> 302 s, shuffle 1.01 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 352 -> 302 MB; at 6 GB of input CPU 988 -> 792 s, shuffle 5.36 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.35 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 336 -> 324 s, shuffle 1.01 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.39 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 302 MB.

@@ -94,7 +94,8 @@ def count_window_sum(spark: SparkSession, data_dir: str, size: int = 5) -> DataF
 
 def pair_average_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer mean (truncated toward zero) of each two successive values per domain."""
-    groups = _numbered_groups(access_events(spark, data_dir), ["domain"], 2, "pair_no")
+    groups = _numbered_groups(access_events(spark, data_dir), ["domain"], 2, "pair_no",
+                              busy_apart=True)
     out = groups.groupBy("domain", "pair_no").agg(
         F.count(F.lit(1)).alias("__rows"), F.count("traffic").alias("__vals"),
         F.sum("traffic").alias("__sum"))
