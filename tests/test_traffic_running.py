@@ -46,22 +46,23 @@ def _total(values):
     return sum(known) if known else None
 
 
-@pytest.mark.parametrize("window_seconds", [5, 60])
-def test_trigger_sums_match_brute_force(spark, store, window_seconds):
+@pytest.mark.parametrize(("window_seconds", "every"), [(5, 3), (5, 1), (60, 3)])
+def test_trigger_sums_match_brute_force(spark, store, window_seconds, every):
     rows = _events()
     groups = defaultdict(list)
     for r in sorted(rows, key=_arrival):
         second = int((r[2] - datetime(2026, 3, 2)).total_seconds())
         groups[r[3], datetime(2026, 3, 2) + timedelta(seconds=second - second % window_seconds)].append(r[5])
-    expected = {(*key, i // 3 + 1, len(v[i:i + 3]), _total(v[i:i + 3]))
-                for key, v in groups.items() for i in range(0, len(v), 3)}
-    found = traffic_running.count_or_time_trigger_sum(spark, store(rows), window_seconds=window_seconds).collect()
+    expected = {(*key, i // every + 1, len(v[i:i + every]), _total(v[i:i + every]))
+                for key, v in groups.items() for i in range(0, len(v), every)}
+    found = traffic_running.count_or_time_trigger_sum(spark, store(rows), every, window_seconds).collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
-def test_trigger_sums_shuffle_the_rows_once(spark, store):
+def test_trigger_sums_shuffle_the_rows_once_and_keep_no_table_of_firings(spark, store):
     found = traffic_running.count_or_time_trigger_sum(spark, store([]))
     assert _shuffles(found) == 1
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 0
 
 

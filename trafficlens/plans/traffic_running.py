Trigger sums: sum a firing by looking ahead, not by grouping

Symptom: With one window per key, count_or_time_trigger_sum took 369 MB in its largest task on 12 million events; before that it took 256 MB.
Evidence: The firings were grouped in the task that had just sorted the events, so the sort and two hash tables of all firings were in memory together.
Fix: In windows no longer than an arrival slice, the first event of each firing sums itself and the events after it, over the order that is there already. Longer windows are grouped as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 422 -> 215 s, shuffle 1.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.15 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 1120 -> 595 s, shuffle 7.25 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.91 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 342 -> 205 s, shuffle 1.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.15 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -10,10 +10,10 @@ hot domain never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.operators.ordering import SLICE_SECONDS, running_aggregate, running_count
+from trafficlens.operators.ordering import ARRIVAL_ORDER, SLICE_SECONDS, running_aggregate, running_count
 from trafficlens.operators.windows import ts_floor
 from trafficlens.sources.tables import read_table
 
@@ -109,11 +109,16 @@ def count_or_time_trigger_sum(spark: SparkSession, data_dir: str, every: int = 3
     events, and one for the remainder when the window ends."""
     rows = access_events(spark, data_dir).withColumn(
         "window_start", ts_floor(F.col("kafka_ts"), window_seconds))
-    # a short window is no longer than an arrival slice, so its rows need not be cut again
-    groups = _numbered_groups(rows, ["domain", "window_start"], every, "firing_no",
-                              whole_keys=window_seconds <= SLICE_SECONDS)
-    return groups.groupBy("domain", "window_start", "firing_no").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("traffic").alias("traffic_sum"))
+    keys, short = ["domain", "window_start"], window_seconds <= SLICE_SECONDS
+    groups = _numbered_groups(rows, keys, every, "firing_no", whole_keys=short)
+    count, total = F.count(F.lit(1)), F.sum("traffic")
+    if not short:
+        return groups.groupBy(*keys, "firing_no").agg(count.alias("rows"), total.alias("traffic_sum"))
+    # the events of a short window are sorted in one task anyway: the first event of each
+    # firing looks ahead to the others, which needs no table of all firings in memory
+    ahead = Window.partitionBy(*keys).orderBy(*ARRIVAL_ORDER).rowsBetween(Window.currentRow, every - 1)
+    firings = groups.withColumns({"rows": count.over(ahead), "traffic_sum": total.over(ahead)})
+    return firings.where((F.col("__n") - 1) % every == 0).select(*keys, "firing_no", "rows", "traffic_sum")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
